@@ -1,0 +1,11 @@
+-- needs: stg_hosts, stg_listings, stg_reviews, fact_reviews
+-- Mention counts and rates per room type of the reviewed listing.
+SELECT l.room_type, count(*) AS reviews,
+       sum(f.mentions_clean_flag) AS clean_mentions,
+       sum(f.mentions_location_flag) AS location_mentions,
+       sum(f.mentions_host_flag) AS host_mentions,
+       CAST((20000 * sum(f.mentions_clean_flag) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS clean_rate,
+       CAST((20000 * sum(f.mentions_location_flag) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS location_rate,
+       CAST((20000 * sum(f.mentions_host_flag) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS host_rate
+FROM fact_reviews AS f JOIN stg_listings AS l ON f.listing_id = l.listing_id
+GROUP BY l.room_type

@@ -1,0 +1,11 @@
+-- needs: stg_hosts, stg_listings, stg_reviews, fact_reviews
+-- Review volume, sentiment counts, length and reviewed listings per month.
+SELECT review_month, reviews, positive_reviews, negative_reviews, avg_review_length, reviewed_listings,
+       reviews - lag(reviews) OVER (ORDER BY review_month) AS reviews_change
+FROM (
+    SELECT CAST(date_trunc('month', review_date) AS DATE) AS review_month,
+           sum(review_count) AS reviews, sum(is_positive) AS positive_reviews,
+           sum(is_negative) AS negative_reviews, avg(review_length) AS avg_review_length,
+           count(DISTINCT listing_id) AS reviewed_listings
+    FROM fact_reviews GROUP BY 1
+) AS monthly
