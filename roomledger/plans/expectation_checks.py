@@ -136,18 +136,24 @@ def staged_fewer_rows(stg: dict[str, DataFrame], raw: dict[str, DataFrame]) -> D
 
 
 def location_range_overlaps(locations: DataFrame) -> DataFrame:
-    """Validity ranges that lack a start, are inverted or empty, or overlap the next one."""
+    """Validity ranges that lack a start, are inverted or empty, or overlap the next one.
+
+    Each range is compared with the next range of the same listing in
+    (valid_from, valid_to with open ends last) order.  The next row comes from
+    a global ordering by (listing, bounds) rather than a window per listing,
+    so one listing with a very long history is still spread over many tasks.
+    """
     lo, hi = F.col("valid_from"), F.col("valid_to")
     base = locations.select("listing_id", "valid_from", "valid_to")
     null_lower = base.where(lo.isNull()).withColumn("violation", F.lit("null_lower"))
     rest = base.where(lo.isNotNull())
-    w = Window.partitionBy("listing_id").orderBy(lo.asc(), hi.asc_nulls_last())
-    nxt = F.col("__next")
-    ranked = rest.withColumn("__next", F.lead("valid_from").over(w)) \
-        .withColumn("__has_next", F.lead(F.lit(1)).over(w).isNotNull())
+    # Descending order: the "previous" row in it is the next range in ascending order.
+    order = [F.col("listing_id").desc(), lo.desc(), hi.desc_nulls_first()]
+    paired = with_previous(rest, order, ["listing_id", "valid_from"], prefix="next_")
+    has_next = F.coalesce(F.col("next_listing_id") == F.col("listing_id"), F.lit(False))
     violation = (F.when(hi < lo, "inverted").when(hi == lo, "zero_length")
-                 .when(F.col("__has_next") & (hi.isNull() | (hi > nxt)), "overlap"))
-    flagged = ranked.withColumn("violation", violation).where(F.col("violation").isNotNull())
+                 .when(has_next & (hi.isNull() | (hi > F.col("next_valid_from"))), "overlap"))
+    flagged = paired.withColumn("violation", violation).where(F.col("violation").isNotNull())
     return null_lower.unionByName(flagged.select("listing_id", "valid_from", "valid_to", "violation"))
 
 
