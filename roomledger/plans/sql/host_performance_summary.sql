@@ -1,0 +1,8 @@
+-- needs: stg_hosts, stg_listings, stg_reviews, dim_host
+-- Host KPIs per performance tier and superhost flag.
+SELECT host_performance_tier, is_superhost, count(*) AS hosts,
+       sum(total_listings) AS total_listings, sum(total_reviews) AS total_reviews,
+       avg(CAST(positive_review_rate AS DOUBLE)) AS avg_positive_review_rate,
+       avg(CAST(reviews_coverage_rate AS DOUBLE)) AS avg_reviews_coverage_rate,
+       avg(days_as_host) AS avg_days_as_host
+FROM dim_host GROUP BY host_performance_tier, is_superhost
