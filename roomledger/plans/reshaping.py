@@ -91,5 +91,4 @@ def normalize_empty_strings_job(spark: SparkSession, source_dir: str) -> DataFra
 def union_review_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the raw sources as views, then union the review relations by prefix."""
     register_sources(spark, source_dir)
-    return union_review_sources(spark, "raw_reviews").withColumnRenamed(
-        "source_relation", "source_relation")
+    return union_review_sources(spark, "raw_reviews")
