@@ -15,15 +15,18 @@ from roomledger.session import ensure_checkpoint_dir
 
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
-                  partition_by: list[str] | None = None) -> int:
+                  partition_by: list[str] | None = None,
+                  partition_overwrite: str = "static") -> int:
     """Write ``df`` as Parquet and return the number of rows written.
 
     The count is collected with an observed metric during the write itself,
-    so the data is produced once.
+    so the data is produced once.  An overwrite replaces the whole table
+    (``static``) unless ``partition_overwrite`` is ``dynamic``, in which case
+    only the partitions present in ``df`` are replaced.
     """
     observation = Observation("rows_written")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode(mode)
+    writer = observed.write.mode(mode).option("partitionOverwriteMode", partition_overwrite)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -84,13 +87,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> int
     ``df`` must not read from ``path`` itself; callers cut that lineage with
     :func:`materialize` first.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        return write_counted(df, path, "overwrite", partition_by)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return write_counted(df, path, "overwrite", partition_by, partition_overwrite="dynamic")
 
 
 def materialize(df: DataFrame) -> DataFrame:
