@@ -21,13 +21,13 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` dealt over all shuffle partitions, however few rows it has.
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt evenly over all shuffle partitions, however few rows it has.
 
     Adaptive execution merges small partitions; work that makes many rows of
     each one would then run in a single task.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def hash_slot(key: Column, slots: int) -> Column:
@@ -48,18 +48,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars = pinned(links.where("a <> b")
                    .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low"))
                    .distinct())
-    state = _fingerprint(stars)
-    while state[0]:
+    while not _is_settled(stars):
         stars = pinned(_hang_lower(_hang_higher(stars)))
-        before, state = state, _fingerprint(stars)
-        if state == before:
-            break
     return stars.select("node", F.col("low").alias("component")).unionByName(
         stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
 
 
-def _fingerprint(stars: DataFrame) -> tuple:
-    return tuple(stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "low"))).first())
+def _is_settled(stars: DataFrame) -> bool:
+    """Whether every node hangs on one other node, which hangs on none itself."""
+    ends = stars.select(F.explode(F.array(
+        F.struct(F.col("node").alias("id"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")),
+        F.struct(F.col("low").alias("id"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))).alias("end"))
+    return (ends.groupBy("end.id").agg(F.sum("end.hangs").alias("hangs"), F.max("end.holds").alias("holds"))
+            .where("hangs > 1 or (hangs = 1 and holds = 1)").isEmpty())
 
 
 def _hang_higher(stars: DataFrame) -> DataFrame:

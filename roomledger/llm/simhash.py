@@ -76,7 +76,7 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     Every link is at most three bits long, and two fingerprints that close are
     always connected, if not always directly.
     """
-    variants = spread(prints.select("fp"), "fp").select("fp", F.explode(F.expr(_MASKED_FLIPS)).alias("m")).select(
+    variants = spread(prints.select("fp")).select("fp", F.explode(F.expr(_MASKED_FLIPS)).alias("m")).select(
         F.col("fp").bitwiseAND(F.col("m.keep")).bitwiseXOR(F.col("m.flip")).alias("key"), "fp")
     met = (variants.repartition("key").groupBy("key")
            .agg(F.count(F.lit(1)).alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b"))
@@ -94,7 +94,7 @@ def _within(a: str, b: str):
 
 def _hub_links(prints: DataFrame) -> DataFrame:
     """Links of each fingerprint to one hub per variant, which it is surely close to."""
-    around = (spread(prints, "fp").select("fp", F.explode(F.expr(_DOUBLE_FLIPS)).alias("flip"))
+    around = (spread(prints).select("fp", F.explode(F.expr(_DOUBLE_FLIPS)).alias("flip"))
               .select(F.col("fp").bitwiseXOR(F.col("flip")).alias("variant"), "fp", "flip"))
     hubs = around.where(F.bit_count("flip") <= 1).groupBy("variant").agg(F.min("fp").alias("b"))
     return (around.join(hubs, "variant").where("fp <> b")

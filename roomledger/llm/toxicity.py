@@ -153,16 +153,26 @@ def _select(counts: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _logistic(present: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray,
               penalty: float = 1e-4, passes: int = 200) -> tuple[np.ndarray, float]:
     """Logistic regression on features ``ratios[f]``, by accelerated gradient steps."""
-    rows = np.repeat(np.arange(len(present)), [len(p) for p in present])
-    columns = np.concatenate(present).astype(np.int64) if len(rows) else np.empty(0, np.int64)
-    values = ratios[columns]
-    norm = np.bincount(rows, values ** 2, len(toxic)).mean() + 1.0
+    sizes = np.array([len(p) for p in present])
+    filled = np.flatnonzero(sizes)
+    starts = np.concatenate([[0], np.cumsum(sizes[filled])[:-1]]).astype(np.int64)
+    columns = np.concatenate(present).astype(np.int32)
+    values = ratios.astype(np.float32)[columns]
+
+    def by_text(products: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(toxic))
+        if len(filled):
+            sums[filled] = np.add.reduceat(products, starts)
+        return sums
+
+    norm = by_text(values * values).mean() + 1.0
     weights, bias = np.zeros(len(ratios)), 0.0
     ahead, ahead_bias = weights, bias
     for step in range(1, passes + 1):
-        margin = np.bincount(rows, values * ahead[columns], len(toxic)) + ahead_bias
+        margin = by_text(values * ahead.astype(np.float32)[columns]) + ahead_bias
         error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic
-        slope = np.bincount(columns, values * error[rows], len(ratios)) / len(toxic) + penalty * ahead
+        slope = (np.bincount(columns, values * np.repeat(error.astype(np.float32), sizes), len(ratios))
+                 / len(toxic) + penalty * ahead)
         new, new_bias = ahead - 2 / norm * slope, ahead_bias - 2 / norm * error.mean() * 4
         momentum = step / (step + 3)
         ahead, ahead_bias = new + momentum * (new - weights), new_bias + momentum * (new_bias - bias)
