@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roomledger.llm import simhash, toxicity
+from roomledger.llm import (embeddings, language, licenses, line_spread, packing, pieces, quality,
+                            secrets, simhash, toxicity)
+from roomledger.llm.common import hash_slot
 from roomledger.sources.tables import table_path
 
 
@@ -12,6 +17,11 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names, the same on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document: ``doc_id, held_out, score, predicted``."""
     return toxicity.toxicity_scores(
@@ -23,3 +33,53 @@ def document_simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, source_dir, "documents")).select(
         "doc_id", "fingerprint", "component_id")
+
+
+def document_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without the lines that many sites repeat, and how many went."""
+    return line_spread.remove_boilerplate(_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every candidate credential in the documents with the forest's verdict."""
+    return secrets.scan(_table(spark, source_dir, "documents")).select(
+        "doc_id", "secret", *secrets.FEATURES, "score", "is_secret")
+
+
+def document_packing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places of all documents in sequences of 1024 tokens."""
+    return packing.pack(_table(spark, source_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality.judge(_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "frequent_chars")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document by profiles that a fourth of the documents had no part in."""
+    docs = _table(spark, source_dir, "documents")
+    fold = hash_slot(F.col("doc_id"), 4)
+    identify = language.language_column(language.learn(docs.where(fold != 2)))
+    return docs.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"),
+                       identify("text").alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and checksum of every document's SentencePiece ids, and whether they decode to it."""
+    return pieces.encode_texts(_table(spark, source_dir, "documents").select("doc_id", "text"),
+                               tokenizer_path("piece_bpe_32k.model")).drop("text")
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan(_table(spark, source_dir, "documents"))
+
+
+def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embeddings.near_duplicate_groups(_table(spark, source_dir, "embeddings"))
