@@ -30,6 +30,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def size_checked(keys: DataFrame, most: int = 200_000) -> DataFrame:
+    """``keys`` marked for a broadcast if it has at most ``most`` rows, else for a merge join.
+
+    Spark's estimates don't know how many rows an ``explode`` made.
+    """
+    return F.broadcast(keys) if keys.limit(most + 1).count() <= most else keys.hint("merge")
+
+
 def hash_slot(key: Column, slots: int) -> Column:
     """``crc32`` of the key written as text, modulo ``slots``: a stable split of the rows."""
     return F.pmod(F.crc32(key.cast("string")), F.lit(slots))
@@ -67,7 +75,7 @@ def _hang_higher(stars: DataFrame) -> DataFrame:
     """Link every higher neighbour of a node to the smallest node next to it."""
     both = stars.unionByName(stars.select(F.col("low").alias("node"), F.col("node").alias("low")))
     least = both.groupBy("node").agg(F.min("low").alias("least"))
-    return (both.join(least, "node").where("low > node")
+    return (both.join(least.hint("merge"), "node").where("low > node")
             .select(F.col("low").alias("node"), F.least("node", "least").alias("low"))
             .distinct())
 
@@ -75,6 +83,6 @@ def _hang_higher(stars: DataFrame) -> DataFrame:
 def _hang_lower(stars: DataFrame) -> DataFrame:
     """Link a node and its lower neighbours to the smallest of them."""
     least = stars.groupBy("node").agg(F.min("low").alias("least"))
-    moved = (stars.join(least, "node").where("low <> least")
+    moved = (stars.join(least.hint("merge"), "node").where("low <> least")
              .select(F.col("low").alias("node"), F.col("least").alias("low")))
     return moved.unionByName(least.select("node", F.col("least").alias("low"))).distinct()

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.llm.common import connected_components, pinned, spread
+from roomledger.llm.common import connected_components, pinned, size_checked, spread
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -83,7 +83,7 @@ def close_pairs(prints: DataFrame) -> DataFrame:
            .where("n > 1"))
     met = pinned(met)
     pairs = met.where((F.col("n") == 2) & _within("a", "b")).select("a", "b").distinct()
-    crowded = (variants.join(met.where("n > 2").select("key"), "key", "left_semi")
+    crowded = (variants.join(size_checked(met.where("n > 2").select("key")), "key", "left_semi")
                .select("fp").distinct())
     return pairs.unionByName(_hub_links(crowded))
 
@@ -97,7 +97,7 @@ def _hub_links(prints: DataFrame) -> DataFrame:
     around = (spread(prints).select("fp", F.explode(F.expr(_DOUBLE_FLIPS)).alias("flip"))
               .select(F.col("fp").bitwiseXOR(F.col("flip")).alias("variant"), "fp", "flip"))
     hubs = around.where(F.bit_count("flip") <= 1).groupBy("variant").agg(F.min("fp").alias("b"))
-    return (around.join(hubs, "variant").where("fp <> b")
+    return (around.join(hubs.hint("merge"), "variant").where("fp <> b")
             .select(F.col("fp").alias("a"), "b").distinct())
 
 
