@@ -22,6 +22,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from roomledger.llm.common import connected_components, pinned, size_checked, spread
 
@@ -51,7 +52,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > total, bitorder="little").view("<u8")[0])
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(LongType())
 def fingerprint_column(texts: pd.Series) -> pd.Series:
     """Fingerprints of whole texts as signed 64-bit numbers."""
     return pd.Series(np.array([fingerprint(t) for t in texts], dtype=np.uint64).view(np.int64))
