@@ -53,7 +53,7 @@ def price_statistics(stg_listings: DataFrame, bounds=PRICE_STAT_BOUNDS) -> DataF
     """Eight price statistics per room type, each tested against fixed bounds."""
     price = F.col("price")
     p = price.cast("double")
-    stats = (stg_listings.where(price.isNotNull()).groupBy("room_type")
+    stats = (stg_listings.groupBy("room_type")
              .agg(F.min(p).alias("min"), F.max(p).alias("max"), F.avg(p).alias("mean"),
                   F.percentile(p, 0.5).alias("median"), F.stddev_samp(p).alias("stddev"),
                   F.sum(p).alias("sum"), F.count_distinct(price).cast("double").alias("distinct"),

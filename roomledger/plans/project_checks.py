@@ -39,7 +39,7 @@ def price_distribution(stg_listings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_listings"),
         F.count_if(price == 0).alias("zero_price_count"),
         F.count_if(price > 10000).alias("extreme_price_count"),
-        F.avg(price).cast("double").alias("avg_price"),
+        F.avg(price.cast("double")).alias("avg_price"),
         F.stddev_samp(price.cast("double")).alias("stddev_price"))
     total = F.col("total_listings")
     return stats.where((F.col("zero_price_count") > total * 0.05)
@@ -50,7 +50,7 @@ def price_distribution(stg_listings: DataFrame) -> DataFrame:
 def review_date_logic(stg_reviews: DataFrame, stg_listings: DataFrame,
                       settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Staged reviews dated after ``as_of`` or before their listing was created."""
-    created = stg_listings.select("listing_id", "listing_created_at")
+    created = stg_listings.where("listing_created_at is not null").select("listing_id", "listing_created_at")
     joined = stg_reviews.select("listing_id", "review_date", "reviewer_name").join(created, "listing_id")
     issue = (F.when(F.col("review_date") > settings.as_of_date_lit(), "Future review date")
              .when(F.col("review_date") < F.to_date("listing_created_at"),

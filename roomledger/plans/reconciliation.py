@@ -77,8 +77,8 @@ def snapshot_row_counts(snapshot: DataFrame, dim_listing: DataFrame, dim_host: D
         .agg(F.count(F.lit(1)).alias("snapshot_rows"))
     listings = (dim_listing.where(F.col("listing_created_at").isNotNull())
                 .join(dim_host.select("host_id"), "host_id", "left_semi")
-                .select(F.greatest(F.to_date("listing_created_at"), F.lit(settings.calendar_start)).alias("lo"))
-                .withColumn("hi", F.least(settings.as_of_date_lit(), F.lit(settings.calendar_last_day)))
+                .select(F.to_date("listing_created_at").alias("lo"))
+                .withColumn("hi", settings.as_of_date_lit())
                 .where(F.col("lo") <= F.col("hi")))
     months = listings.withColumn(
         "month", F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"),

@@ -23,8 +23,8 @@ def host_performance_summary(dim_host: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hosts"),
         F.sum("total_listings").cast("bigint").alias("total_listings"),
         F.sum("total_reviews").cast("bigint").alias("total_reviews"),
-        F.avg("positive_review_rate").cast("double").alias("avg_positive_review_rate"),
-        F.avg("reviews_coverage_rate").cast("double").alias("avg_reviews_coverage_rate"),
+        F.avg(F.col("positive_review_rate").cast("double")).alias("avg_positive_review_rate"),
+        F.avg(F.col("reviews_coverage_rate").cast("double")).alias("avg_reviews_coverage_rate"),
         F.avg("days_as_host").cast("double").alias("avg_days_as_host"))
 
 
@@ -34,10 +34,10 @@ def listing_quality_by_segment(dim_listing: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
         F.count_if(F.col("is_bookable")).alias("bookable_listings"),
         F.sum("total_reviews").cast("bigint").alias("total_reviews"),
-        F.avg("listing_quality_score").cast("double").alias("avg_quality_score"),
-        F.avg("positive_review_rate").cast("double").alias("avg_positive_review_rate"),
+        F.avg(F.col("listing_quality_score").cast("double")).alias("avg_quality_score"),
+        F.avg(F.col("positive_review_rate").cast("double")).alias("avg_positive_review_rate"),
         F.max("listing_quality_score").alias("max_quality_score"),
-        F.avg("price").cast("double").alias("avg_price"))
+        F.avg(F.col("price").cast("double")).alias("avg_price"))
 
 
 def sentiment_distribution(fact_reviews: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomledger.session import apply_defaults
 from roomledger.sources.schemas import RAW_TABLES, raw_schema
 
 
@@ -15,7 +16,11 @@ def table_path(source_dir: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Scan a raw table with its declared schema (no inference)."""
+    """Scan a raw table with its declared schema (no inference).
+
+    Sets the session to UTC first, in which all times of the tables are.
+    """
+    apply_defaults(spark)
     return spark.read.schema(raw_schema(table)).parquet(table_path(source_dir, table))
 
 

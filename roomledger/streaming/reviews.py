@@ -27,6 +27,7 @@ from roomledger.plans.settings import DEFAULT_SETTINGS, RunSettings
 from roomledger.plans.staging import clean_reviews, dedupe_raw_reviews
 from roomledger.session import table_location
 from roomledger.sources.schemas import raw_schema
+from roomledger.sources.tables import table_path
 from roomledger.sources.sinks import materialize, read_table, replace_partitions, try_read_table
 
 RAW_REVIEW_COLUMNS = [f.name for f in raw_schema("raw_reviews").fields]
@@ -65,17 +66,18 @@ def merge_review_batch(batch: DataFrame, dim_listing: DataFrame, dim_host: DataF
     return replace_partitions(fact.hint("rebalance", REVIEW_MONTH), fact_path, [REVIEW_MONTH])
 
 
-def start_review_ingest(spark: SparkSession, source_dir: str, file_glob: str, dim_listing: DataFrame,
+def start_review_ingest(spark: SparkSession, reviews_path: str, dim_listing: DataFrame,
                         dim_host: DataFrame, state_path: str, fact_path: str, checkpoint_path: str,
-                        settings: RunSettings = DEFAULT_SETTINGS, max_files_per_trigger: int = 1,
+                        settings: RunSettings = DEFAULT_SETTINGS, max_files_per_trigger: int = 1000,
                         available_now: bool = True) -> StreamingQuery:
-    """Start the ingest of files in ``source_dir`` matching ``file_glob``.
+    """Start the ingest of the review table at ``reviews_path``, one file or a folder of them.
 
     With ``available_now`` the stream stops once every present file is done.
     """
     stream = (spark.readStream.schema(raw_schema("raw_reviews"))
               .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("pathGlobFilter", file_glob).parquet(source_dir))
+              # As a pattern the path may be a single file, which a stream refuses otherwise.
+              .parquet(f"{reviews_path[:-1]}[{reviews_path[-1]}]"))
 
     def handle(batch_df: DataFrame, _epoch_id: int) -> None:
         merge_review_batch(batch_df, dim_listing, dim_host, state_path, fact_path, settings)
@@ -85,11 +87,11 @@ def start_review_ingest(spark: SparkSession, source_dir: str, file_glob: str, di
     return writer.start()
 
 
-def ingest_reviews(spark: SparkSession, source_dir: str, file_glob: str, target_dir: str,
+def ingest_reviews(spark: SparkSession, reviews_path: str, target_dir: str,
                    dims: dict[str, DataFrame], settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Process every available raw review file and return the review fact."""
     base = target_dir.rstrip("/")
-    query = start_review_ingest(spark, source_dir, file_glob, dims["dim_listing"], dims["dim_host"],
+    query = start_review_ingest(spark, reviews_path, dims["dim_listing"], dims["dim_host"],
                                 f"{base}/review_state", f"{base}/fact_reviews",
                                 f"{base}/_checkpoint", settings)
     query.awaitTermination()
@@ -105,5 +107,5 @@ def reviews_stream_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame
     t = dimension_tables(spark, source_dir)
     dims = {"dim_listing": materialize(t["dim_listing"]), "dim_host": materialize(t["dim_host"]),
             "stg_reviews": t["stg_reviews"]}
-    return ingest_reviews(spark, source_dir, "raw_reviews.parquet",
+    return ingest_reviews(spark, table_path(source_dir, "raw_reviews"),
                           table_location(spark, source_dir, "review_stream"), dims)
