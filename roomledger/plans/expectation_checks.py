@@ -57,7 +57,7 @@ def price_statistics(stg_listings: DataFrame, bounds=PRICE_STAT_BOUNDS) -> DataF
              .agg(F.min(p).alias("min"), F.max(p).alias("max"), F.avg(p).alias("mean"),
                   F.percentile(p, 0.5).alias("median"), F.stddev_samp(p).alias("stddev"),
                   F.sum(p).alias("sum"), F.count_distinct(price).cast("double").alias("distinct"),
-                  (F.count_distinct(price) / F.count(price)).alias("unique_share")))
+                  F.try_divide(F.count_distinct(price), F.count(price)).alias("unique_share")))
     stack = ", ".join(f"'{name}', `{name}`" for name, _, _ in bounds)
     long = stats.selectExpr("room_type", f"stack({len(bounds)}, {stack}) as (statistic, value)")
     spark = stg_listings.sparkSession
