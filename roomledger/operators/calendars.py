@@ -1,4 +1,4 @@
-"""Generated tables: number series, date spines and calendar dimensions.
+"""Generated tables: date spines and calendar dimensions.
 
 All of them start from ``spark.range``, which Spark generates in parallel
 without reading data, so a calendar of any length costs no shuffle.  The
@@ -17,13 +17,6 @@ from roomledger.functions.dates import as_date
 _PERIOD_UNITS = {"day", "week", "month", "quarter", "year"}
 
 
-def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
-    """``generated_number`` from 1 to ``upper_bound`` inclusive."""
-    if upper_bound < 1:
-        raise ValueError("upper_bound must be positive")
-    return spark.range(1, upper_bound + 1).select(F.col("id").alias("generated_number"))
-
-
 def _periods_between(datepart: str, start: dt.date, end: dt.date) -> int:
     if datepart == "day":
         return (end - start).days
@@ -65,36 +58,11 @@ def date_spine(spark: SparkSession, datepart: str, start_date, end_date) -> Data
             .where(F.col(name) < F.lit(end)))
 
 
-def base_dates(spark: SparkSession, start_date=None, end_date=None, n_dateparts: int | None = None,
-               datepart: str = "day", as_of=None) -> DataFrame:
-    """Spine of timestamps ``date_<part>`` between two dates, or the last n periods.
-
-    With ``n_dateparts`` the spine runs from n periods before ``as_of`` up to
-    the day after it.
-    """
-    if start_date is None or end_date is None:
-        if n_dateparts is None or as_of is None:
-            raise ValueError("give start_date and end_date, or n_dateparts and as_of")
-        today = as_date(as_of)
-        end = today + dt.timedelta(days=1)
-        if datepart == "day":
-            start = today - dt.timedelta(days=n_dateparts)
-        elif datepart == "week":
-            start = today - dt.timedelta(days=7 * n_dateparts)
-        else:
-            months = {"month": 1, "quarter": 3, "year": 12}[datepart] * n_dateparts
-            y, m = divmod(today.month - 1 - months, 12)
-            start = dt.date(today.year + y, m + 1, min(today.day, 28))
-        start_date, end_date = start, end
-    name = f"date_{datepart}"
-    spine = date_spine(spark, datepart, start_date, end_date)
-    return spine.select(F.col(name).cast("timestamp").alias(name))
-
-
 def date_dimension(spark: SparkSession, start_date, end_date) -> DataFrame:
     """Calendar of 36 columns for every day in [start_date, end_date).
 
-    Weeks start on Monday.  Prior-year months step back one calendar year;
+    Weeks start on Monday; ``day_of_week`` counts from Sunday (1) and
+    ``day_of_week_iso`` from Monday (1).  Prior-year months step back one calendar year;
     prior-year weeks step back 364 days so the weekday stays the same.
     """
     d = F.col("date_day")
@@ -112,7 +80,7 @@ def date_dimension(spark: SparkSession, start_date, end_date) -> DataFrame:
         F.date_add(d, 1).alias("next_date_day"),
         prior_year_date.alias("prior_year_date_day"),
         prior_year_week_date.alias("prior_year_over_year_date_day"),
-        (F.weekday(d) + 1).alias("day_of_week"),
+        F.dayofweek(d).alias("day_of_week"),
         (F.weekday(d) + 1).alias("day_of_week_iso"),
         F.date_format(d, "EEEE").alias("day_of_week_name"),
         F.date_format(d, "EEE").alias("day_of_week_name_short"),
@@ -125,6 +93,8 @@ def date_dimension(spark: SparkSession, start_date, end_date) -> DataFrame:
         F.weekofyear(d).alias("week_of_year"),
         iso_week_start.alias("iso_week_start_date"),
         F.date_add(iso_week_start, 6).alias("iso_week_end_date"),
+        F.trunc(prior_year_week_date, "week").alias("prior_year_iso_week_start_date"),
+        F.date_add(F.trunc(prior_year_week_date, "week"), 6).alias("prior_year_iso_week_end_date"),
         F.weekofyear(prior_year_week_date).alias("prior_year_iso_week_of_year"),
         F.weekofyear(d).alias("iso_week_of_year"),
         F.weekofyear(prior_year_week_date).alias("prior_year_week_of_year"),
@@ -141,8 +111,6 @@ def date_dimension(spark: SparkSession, start_date, end_date) -> DataFrame:
         F.year(d).alias("year_number"),
         year_start.alias("year_start_date"),
         F.date_sub(F.add_months(year_start, 12), 1).alias("year_end_date"),
-        F.year(prior_year_date).alias("prior_year_number"),
-        F.year(prior_year_week_date).alias("prior_year_over_year_number"),
     )
 
 

@@ -1,8 +1,8 @@
 """Calendar tables and date enrichment of staged reviews.
 
 The calendars span the dates the review feed actually covers: the bounds are
-one aggregate over the staged reviews, and the days in between are
-generated in parallel.
+one aggregate over the raw date column, and the days in between are generated
+in parallel.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from roomledger.functions import dates as DT
 from roomledger.operators.calendars import date_dimension, fiscal_periods
 from roomledger.plans.settings import DEFAULT_SETTINGS, RunSettings
 from roomledger.plans.staging import staged_tables
+from roomledger.sources.tables import read_raw
 
 # Retail 4-5-4 convention: the fiscal year ends near the end of January, weeks start on Sunday.
 RETAIL_YEAR_END_MONTH = 1
@@ -43,25 +44,26 @@ def review_time_enrichment(stg_reviews: DataFrame, settings: RunSettings = DEFAU
     )
 
 
-def review_date_bounds(stg_reviews: DataFrame) -> tuple[dt.date, dt.date] | None:
+def review_date_bounds(raw_reviews: DataFrame) -> tuple[dt.date, dt.date] | None:
     """First review date and the day after the last one (one aggregate row)."""
-    row = stg_reviews.agg(F.min("review_date").alias("lo"), F.max("review_date").alias("hi")).first()
+    day = F.to_date("date")
+    row = raw_reviews.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
     if row["lo"] is None:
         return None
     return row["lo"], row["hi"] + dt.timedelta(days=1)
 
 
-def review_period_date_dimension(spark: SparkSession, stg_reviews: DataFrame) -> DataFrame:
+def review_period_date_dimension(spark: SparkSession, raw_reviews: DataFrame) -> DataFrame:
     """The 36-column date dimension over the review feed's date range."""
-    bounds = review_date_bounds(stg_reviews)
+    bounds = review_date_bounds(raw_reviews)
     if bounds is None:
         return date_dimension(spark, dt.date(2000, 1, 1), dt.date(2000, 1, 1))
     return date_dimension(spark, *bounds)
 
 
-def review_period_fiscal_calendar(spark: SparkSession, stg_reviews: DataFrame) -> DataFrame:
+def review_period_fiscal_calendar(spark: SparkSession, raw_reviews: DataFrame) -> DataFrame:
     """Retail 4-5-4 fiscal calendar over the review feed's date range."""
-    bounds = review_date_bounds(stg_reviews)
+    bounds = review_date_bounds(raw_reviews)
     if bounds is None:
         bounds = (dt.date(2000, 1, 1), dt.date(2000, 1, 1))
     return fiscal_periods(spark, bounds[0], bounds[1], RETAIL_YEAR_END_MONTH, RETAIL_WEEK_START_DAY)
@@ -72,8 +74,8 @@ def review_time_enrichment_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def date_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return review_period_date_dimension(spark, staged_tables(spark, source_dir)["stg_reviews"])
+    return review_period_date_dimension(spark, read_raw(spark, source_dir, "raw_reviews"))
 
 
 def fiscal_calendar_454_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return review_period_fiscal_calendar(spark, staged_tables(spark, source_dir)["stg_reviews"])
+    return review_period_fiscal_calendar(spark, read_raw(spark, source_dir, "raw_reviews"))

@@ -1,11 +1,10 @@
 """Listing positions against landmarks: nearest landmark and proximity counts.
 
-Landmarks are a fixed reference list of a handful of rows.  Its size is
-checked, and it is then embedded in the plan as an array constant, so each
-listing's distances to all landmarks are computed inside the listing's own
-task with higher-order array functions.  No join and no listing pairs are
-involved; the counts per landmark are an ordinary aggregate over the
-listing-landmark pairs that fall within the radius.
+Points are placed on the unit sphere and dealt into cubes.  Two points closer
+than a cube's edge lie in the same or in neighbouring cubes, at the poles and
+the date line as well, so both questions are joins on equal cubes: landmarks
+stand in their own cube and the 26 around it, listings in one.  Neither table
+has to be small, and a listing is only measured against landmarks around it.
 """
 
 from __future__ import annotations
@@ -13,15 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.functions.geo import haversine_distance
+from roomledger.functions.geo import EARTH_RADIUS_MILES, KM_PER_MILE, haversine_distance
 from roomledger.operators.dedup import deduplicate
 from roomledger.plans.staging import staged_tables
 from roomledger.sources.tables import read_raw
 
-# Largest reference list that is broadcast whole to every task.
-MAX_BROADCAST_LANDMARKS = 100_000
 # Proximity radii in kilometres.
 RADII_KM = (1, 3)
+#: Sizes of cubes for the nearest landmark, each four times the one before.  Edges go from about
+#: 50 metres to twice the earth's radius, where all cubes are neighbours.
+RINGS = 10
 
 
 def current_positions(locations: DataFrame) -> DataFrame:
@@ -34,57 +34,80 @@ def current_positions(locations: DataFrame) -> DataFrame:
         .select("listing_id", "latitude", "longitude")
 
 
-def landmark_array(landmarks: DataFrame) -> Column:
-    """The landmark list as an array constant, after checking its size bound."""
-    rows = (landmarks.select("landmark_id", "name", "latitude", "longitude")
-            .limit(MAX_BROADCAST_LANDMARKS + 1).collect())
-    if len(rows) > MAX_BROADCAST_LANDMARKS:
-        raise ValueError(f"more than {MAX_BROADCAST_LANDMARKS} landmarks; use a spatial grid join")
-    return F.array(*[F.struct(F.lit(r["landmark_id"]).cast("int").alias("landmark_id"),
-                              F.lit(r["name"]).alias("landmark_name"),
-                              F.lit(r["latitude"]).cast("double").alias("lat"),
-                              F.lit(r["longitude"]).cast("double").alias("lon"))
-                     for r in rows]).cast(
-        "array<struct<landmark_id:int,landmark_name:string,lat:double,lon:double>>")
+def _cube(edge: Column, shift: tuple[int, int, int] = (0, 0, 0)) -> Column:
+    """The cube with this edge (in earth radii) that a row's coordinates fall in."""
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    places = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    return F.struct(*[(F.floor(place / edge) + by).alias(axis)
+                      for (axis, place), by in zip(places.items(), shift)])
 
 
-def with_landmark_distances(positions: DataFrame, landmarks: DataFrame) -> DataFrame:
-    """Add ``distances``: (distance_km, landmark_id, landmark_name) for every landmark."""
-    arr = landmark_array(landmarks)
+def _cubes_around(edge: Column) -> Column:
+    """A row's own cube and the 26 next to it."""
+    steps = (-1, 0, 1)
+    return F.array(*[_cube(edge, (x, y, z)) for x in steps for y in steps for z in steps])
 
-    def measure(lm: Column) -> Column:
-        d = haversine_distance(F.col("latitude"), F.col("longitude"), lm["lat"], lm["lon"], unit="km")
-        return F.struct(d.alias("distance_km"), lm["landmark_id"].alias("landmark_id"),
-                        lm["landmark_name"].alias("landmark_name"))
-    return positions.withColumn("distances", F.transform(arr, measure))
+
+def _ring_edge(ring: Column) -> Column:
+    return F.lit(2.0) * F.pow(F.lit(4.0), ring - (RINGS - 1))
+
+
+def _sites(landmarks: DataFrame) -> DataFrame:
+    """Landmarks that have a position, once each."""
+    return landmarks.where("latitude is not null and longitude is not null").dropDuplicates(["landmark_id"])
+
+
+def _distance_km() -> Column:
+    return haversine_distance("latitude", "longitude", "site_latitude", "site_longitude", unit="km")
 
 
 def nearest_landmark(locations: DataFrame, landmarks: DataFrame) -> DataFrame:
-    """Each listing's current position and its nearest landmark (ties: smaller id)."""
-    d = with_landmark_distances(current_positions(locations), landmarks)
-    best = d.withColumn("b", F.array_min("distances")).where(F.col("b").isNotNull())
-    return best.select("listing_id", "latitude", "longitude", "b.landmark_id",
-                       "b.landmark_name", "b.distance_km")
+    """Each listing's current position and its nearest landmark (ties: smaller id).
+
+    The smallest ring with a landmark in or next to the listing's cube bounds
+    the distance by 2 * sqrt(3) edges.  The next ring's edge is longer than
+    that, so its neighbouring cubes hold the nearest landmark.  Without
+    landmarks there are no rows.
+    """
+    def rings(last: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(last))).alias("ring")
+
+    around = (_sites(landmarks).select("*", rings(RINGS))
+              .select("ring", F.explode(_cubes_around(_ring_edge(F.col("ring")))).alias("cube"), "landmark_id",
+                      F.col("name").alias("landmark_name"), F.col("latitude").alias("site_latitude"),
+                      F.col("longitude").alias("site_longitude")))
+    listing = ["listing_id", "latitude", "longitude"]
+    first = (current_positions(locations).select(*listing, rings(RINGS - 1))
+             .withColumn("cube", _cube(_ring_edge(F.col("ring"))))
+             .join(around.select("ring", "cube").distinct(), ["ring", "cube"], "left_semi")
+             .groupBy(*listing).agg((F.min("ring") + 1).alias("ring")))
+    candidates = first.withColumn("cube", _cube(_ring_edge(F.col("ring")))).join(around, ["ring", "cube"])
+    return (candidates.groupBy(*listing)
+            .agg(F.min(F.struct(_distance_km().alias("distance_km"), "landmark_id", "landmark_name")).alias("b"))
+            .select(*listing, "b.landmark_id", "b.landmark_name", "b.distance_km"))
 
 
 def landmark_listing_counts(locations: DataFrame, landmarks: DataFrame,
                             stg_reviews: DataFrame, radii=RADII_KM) -> DataFrame:
     """Listings and reviewed listings within each radius of every landmark."""
     near, far = radii
-    d = with_landmark_distances(current_positions(locations), landmarks)
-    close = d.select("listing_id", F.explode(
-        F.filter("distances", lambda x: x["distance_km"] <= far)).alias("lm"))
-    reviewed = stg_reviews.select("listing_id").distinct().withColumn("_reviewed", F.lit(True))
-    pairs = close.select("listing_id", "lm.landmark_id", "lm.distance_km").join(
-        reviewed, "listing_id", "left")
-    counts = pairs.groupBy("landmark_id").agg(
-        F.count_distinct(F.when(F.col("distance_km") <= near, F.col("listing_id"))).alias("listings_1km"),
-        F.count_distinct("listing_id").alias("listings_3km"),
-        F.count_distinct(F.when(F.col("_reviewed"), F.col("listing_id"))).alias("reviewed_listings_3km"))
+    # A little longer than the radius, so that rounding can't move a point too many cubes away.
+    edge = F.lit(far / (EARTH_RADIUS_MILES * KM_PER_MILE) * 1.001)
+    around = _sites(landmarks).select(
+        "landmark_id", F.col("latitude").alias("site_latitude"), F.col("longitude").alias("site_longitude"),
+        F.explode(_cubes_around(edge)).alias("cube"))
+    reviewed = stg_reviews.select("listing_id").distinct().withColumn("reviewed", F.lit(True))
+    close = (current_positions(locations).join(reviewed, "listing_id", "left")
+             .withColumn("cube", _cube(edge)).join(around, "cube")
+             .withColumn("distance_km", _distance_km()).where(F.col("distance_km") <= far))
+    # A listing has one position and a landmark one site, so every pair occurs once.
+    counts = close.groupBy("landmark_id").agg(
+        F.count_if(F.col("distance_km") <= near).alias("listings_1km"),
+        F.count(F.lit(1)).alias("listings_3km"),
+        F.count("reviewed").alias("reviewed_listings_3km"))
     return (landmarks.select("landmark_id", "name").join(counts, "landmark_id", "left")
             .fillna(0, ["listings_1km", "listings_3km", "reviewed_listings_3km"])
-            .select("landmark_id", "name", F.col("listings_1km").cast("bigint"),
-                    F.col("listings_3km").cast("bigint"), F.col("reviewed_listings_3km").cast("bigint")))
+            .select("landmark_id", "name", "listings_1km", "listings_3km", "reviewed_listings_3km"))
 
 
 def nearest_landmark_job(spark: SparkSession, source_dir: str) -> DataFrame:

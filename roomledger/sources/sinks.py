@@ -1,8 +1,10 @@
 """Writing models: full replacement, partitioned facts, appends and merges.
 
-All writes go through Spark's file committers, so a job that fails part way
-leaves the previous table readable.  Partition rewrites use dynamic partition
-overwrite, which replaces only the partitions present in the written data.
+Appends and partition rewrites go through Spark's file committers: if they fail
+part way, the previous rows stay readable.  A full replacement removes the old
+files first, so after a failure it has to be run again.  Partition rewrites use
+dynamic partition overwrite, which replaces only the partitions present in the
+written data.
 """
 
 from __future__ import annotations

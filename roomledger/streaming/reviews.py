@@ -63,7 +63,13 @@ def merge_review_batch(batch: DataFrame, dim_listing: DataFrame, dim_host: DataF
     staged = clean_reviews(survivors, settings)
     fact = build_fact_reviews(staged, dim_listing, dim_host, settings)
     fact = fact.withColumn(REVIEW_MONTH, F.date_format("review_date", "yyyy-MM"))
-    return replace_partitions(fact.hint("rebalance", REVIEW_MONTH), fact_path, [REVIEW_MONTH])
+    written = replace_partitions(fact.hint("rebalance", REVIEW_MONTH), fact_path, [REVIEW_MONTH])
+    if previous is not None:
+        # A later copy of a review may have no comment; if it was a month's last one, no new rows replace it.
+        left = {r[REVIEW_MONTH] for r in fact.select(REVIEW_MONTH).distinct().collect()}
+        for month in set(months) - left:
+            fact.limit(0).drop(REVIEW_MONTH).write.mode("overwrite").parquet(f"{fact_path}/{REVIEW_MONTH}={month}")
+    return written
 
 
 def start_review_ingest(spark: SparkSession, reviews_path: str, dim_listing: DataFrame,
