@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -162,6 +163,12 @@ class PieceModel:
         return found
 
 
+@lru_cache(maxsize=1)
+def piece_model(model_file: str) -> PieceModel:
+    """The model of a Python worker, which keeps the words it knows from one task to the next."""
+    return PieceModel(model_file)
+
+
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with ``n_pieces``, the ids' CRC-32 and whether decoding gives the text back.
 
@@ -169,7 +176,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """
     @F.pandas_udf("struct<n_pieces:bigint,ids_crc32:bigint,round_trip:boolean>")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = PieceModel(model_file)
+        model = piece_model(model_file)
         for batch in texts:
             rows = []
             for text in batch:
