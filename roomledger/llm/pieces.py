@@ -13,13 +13,11 @@ need no more memory than a window.
 from __future__ import annotations
 
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 SPACE = "▁"
@@ -47,6 +45,8 @@ class PieceModel:
         #: When merging makes a piece: better scores come first.
         self._time = {piece: -model.get_score(i) for piece, i in self._ids.items()}
         self._longest = max(map(len, self._ids))
+        #: Every string that some piece ends with, and whether it is a piece itself.
+        self._ends = {piece[at:]: False for piece in self._ids for at in range(len(piece))} | dict.fromkeys(self._ids, True)
         self._edges: dict[str, tuple | None] = {}
         self._follows: dict[tuple[str, str], bool] = {}
         self._known: dict[str, bytes] = {}
@@ -67,21 +67,28 @@ class PieceModel:
             out.append(ids)
         return b"".join(out)
 
-    def decode(self, ids: bytes) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text that ``encode`` was given (space marks in it become spaces)."""
-        joined = b"".join(map(self._encoded.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+        joined = b"".join(map(self._encoded.__getitem__, ids))
         return joined.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
     def segment(self, word: str) -> Iterator[str]:
         """Pieces of ``word`` in order, each as soon as it is final."""
         longest, window = self._longest, 8 * self._longest
+        ends, follows = self._ends, self._follows
         last: dict[int, str] = {0: ""}
         done = 0
         for end in range(1, len(word) + 1):
-            for start in range(max(done, end - longest), end):
+            for start in range(end - 1, max(done, end - longest) - 1, -1):
                 piece = word[start:end]
-                if (end - start == 1 or piece in self._ids) and start in last and self._may_follow(last[start], piece):
-                    last[end] = piece
+                whole = ends.get(piece)
+                if whole or start == end - 1:
+                    before = last[start]
+                    holds = follows.get((before, piece))
+                    if holds or holds is None and self._may_follow(before, piece):
+                        last[end] = piece
+                        break
+                elif whole is None:
                     break
             if end - done >= window:
                 meeting = self._meeting(last, range(end - longest + 1, end + 1), done)
@@ -114,12 +121,9 @@ class PieceModel:
 
     def _may_follow(self, before: str, piece: str) -> bool:
         """Whether merging leaves the border between the two pieces alone."""
-        key = (before, piece)
-        found = self._follows.get(key)
-        if found is None:
-            if len(self._follows) >= 4 * _REMEMBERED:
-                self._follows.clear()
-            found = self._follows[key] = self._border_holds(before, piece)
+        if len(self._follows) >= 4 * _REMEMBERED:
+            self._follows.clear()
+        found = self._follows[before, piece] = self._border_holds(before, piece)
         return found
 
     def _border_holds(self, before: str, piece: str) -> bool:
@@ -169,19 +173,27 @@ def piece_model(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
-def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
-    """``docs`` with ``n_pieces``, the ids' CRC-32 and whether decoding gives the text back.
+def encode_column(model_file: str):
+    """Function from a text column to the ids of its pieces (``array<int>``).
 
-    NULL counts as an empty text, which has no pieces.
+    A NULL text counts as empty, and an empty text has no pieces.
     """
-    @F.pandas_udf("struct<n_pieces:bigint,ids_crc32:bigint,round_trip:boolean>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = piece_model(model_file)
-        for batch in texts:
-            rows = []
-            for text in batch:
-                ids = model.encode(text or "")
-                rows.append((len(ids) // 4, zlib.crc32(ids), model.decode(ids) == (text or "")))
-            yield pd.DataFrame(rows, columns=["n_pieces", "ids_crc32", "round_trip"])
-    return docs.withColumn("encoded_pieces", encode("text")).select(
-        *docs.columns, "encoded_pieces.*")
+        for texts in batches:
+            ids = [model.encode(text.as_py() or "") for text in texts]
+            yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4,
+                                           np.frombuffer(b"".join(ids), dtype="<i4"))
+    return encode
+
+
+def decode_column(model_file: str):
+    """Function from a column of piece ids to their text; NULL and no ids give an empty text."""
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = piece_model(model_file)
+        for rows in batches:
+            yield pa.array([model.decode(ids.values.tolist() if ids.is_valid else ()) for ids in rows],
+                           type=pa.string())
+    return decode

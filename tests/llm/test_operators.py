@@ -156,5 +156,15 @@ def test_pieces_equal_the_library(spark):
     path = tokenizer("piece_bpe_32k.model")
     model, library = pieces.PieceModel(path), SentencePieceProcessor(model_file=path)
     for text in ["", "The  quick brown fox\n\tjumps", "naïve café 日本 🎉", "internationalization" * 60, "a" * 999]:
-        ids = model.encode(text)
-        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text) and model.decode(ids) == text
+        ids = np.frombuffer(model.encode(text), "<u4").tolist()
+        assert ids == library.encode(text) and model.decode(ids) == text
+
+
+def test_piece_columns_of_odd_texts(spark):
+    path = tokenizer("piece_bpe_32k.model")
+    texts = [None, "", " ", "one two  two", "日本\n🎉", "x" * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = docs.withColumn("ids", pieces.encode_column(path)("text")).withColumn(
+        "back", pieces.decode_column(path)("ids")).orderBy("doc_id").collect()
+    assert [r.back for r in found] == [text or "" for text in texts]
+    assert [bool(r.ids) for r in found] == [bool(text) for text in texts]
