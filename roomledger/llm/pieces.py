@@ -12,7 +12,7 @@ need no more memory than a window.
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Words whose ids a task remembers at most, and the longest that it remembers.
-_REMEMBERED, _MEMORABLE = 400_000, 64
-#: No piece holds a space mark after another character, so all paths meet before one.
-_CUT = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
+#: Characters that are encoded together, characters of words and number of borders remembered from one such part to the next.
+_TOGETHER, _REMEMBERED, _BORDERS = 2_000_000, 3_000_000, 300_000
 _NEVER = float("inf")
+#: Lengths of the longest piece after which the search looks for pieces that are final.
+_WINDOW = 8
 
 
 class PieceModel:
@@ -47,38 +47,71 @@ class PieceModel:
         self._longest = max(map(len, self._ids))
         #: Every string that some piece ends with, and whether it is a piece itself.
         self._ends = {piece[at:]: False for piece in self._ids for at in range(len(piece))} | dict.fromkeys(self._ids, True)
+        self._line_feeds_alone = not any("\n" in piece for piece in self._ids)
         self._edges: dict[str, tuple | None] = {}
         self._follows: dict[tuple[str, str], bool] = {}
         self._known: dict[str, bytes] = {}
+        self._remembered = 0
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit numbers."""
-        if not text:
-            return b""
-        known, out = self._known, []
-        for word in _CUT.split(SPACE + text.replace(" ", SPACE)):
-            ids = known.get(word)
-            if ids is None:
-                ids = np.array([i for piece in self.segment(word) for i in self._ids_of(piece)], dtype="<u4").tobytes()
-                if len(word) <= _MEMORABLE:
-                    if len(known) >= _REMEMBERED:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+    def _words(self, text: str) -> list[str]:
+        """``text`` cut at borders that no piece crosses, so that all paths meet there.
+
+        No piece holds a space mark after another character, and few vocabularies hold line feeds.
+        NUL marks the borders; a text that holds it stays whole, which is slower but equal.
+        """
+        if not text or "\0" in text:
+            return [SPACE + text.replace(" ", SPACE)] if text else []
+        if self._line_feeds_alone:
+            text = text.replace("\n", "\n\0")
+        text = text.replace(" ", "\0" + SPACE)
+        while SPACE + "\0" + SPACE in text:
+            text = text.replace(SPACE + "\0" + SPACE, SPACE + SPACE)
+        first = SPACE + text if not text.startswith("\0") else SPACE + text[1:]
+        return first.replace("\0\0", "\0").split("\0")
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text as little-endian 32-bit numbers."""
+        part, size = [], 0
+        for text in texts:
+            part.append(self._words(text))
+            size += len(text)
+            if size >= _TOGETHER:
+                yield from self._encode_part(part)
+                part, size = [], 0
+        yield from self._encode_part(part)
+
+    def _encode_part(self, texts: list[list[str]]) -> Iterator[bytes]:
+        """Ids of texts given as words; in sorted order, words share the search over how they begin."""
+        if self._remembered > _REMEMBERED:
+            self._known.clear()
+            self._remembered = 0
+        before, last = "", {0: ""}
+        for word in sorted(set().union(*texts).difference(self._known)):
+            same, most = 0, min(len(before), len(word), _WINDOW * self._longest)
+            while same < most and before[same] == word[same]:
+                same += 1
+            ids = [i for piece in self.segment(word, last, same) for i in self._ids_of(piece)]
+            self._known[word] = array("I", ids).tobytes()
+            self._remembered += len(word)
+            before = word
+        for words in texts:
+            yield b"".join(map(self._known.__getitem__, words))
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that ``encode`` was given (space marks in it become spaces)."""
         joined = b"".join(map(self._encoded.__getitem__, ids))
         return joined.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
-    def segment(self, word: str) -> Iterator[str]:
-        """Pieces of ``word`` in order, each as soon as it is final."""
-        longest, window = self._longest, 8 * self._longest
+    def segment(self, word: str, last: dict[int, str] | None = None, begun: int = 0) -> Iterator[str]:
+        """Pieces of ``word`` in order, each as soon as it is final.
+
+        ``last`` may hold the last pieces up to position ``begun`` from a word that begins alike.
+        """
+        longest, window = self._longest, _WINDOW * self._longest
         ends, follows = self._ends, self._follows
-        last: dict[int, str] = {0: ""}
+        last = {0: ""} if last is None else last
         done = 0
-        for end in range(1, len(word) + 1):
+        for end in range(begun + 1, len(word) + 1):
             for start in range(end - 1, max(done, end - longest) - 1, -1):
                 piece = word[start:end]
                 whole = ends.get(piece)
@@ -121,7 +154,7 @@ class PieceModel:
 
     def _may_follow(self, before: str, piece: str) -> bool:
         """Whether merging leaves the border between the two pieces alone."""
-        if len(self._follows) >= 4 * _REMEMBERED:
+        if len(self._follows) >= _BORDERS:
             self._follows.clear()
         found = self._follows[before, piece] = self._border_holds(before, piece)
         return found
@@ -182,7 +215,7 @@ def encode_column(model_file: str):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = piece_model(model_file)
         for texts in batches:
-            ids = [model.encode(text.as_py() or "") for text in texts]
+            ids = list(model.encode(text.as_py() or "" for text in texts))
             yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4,
                                            np.frombuffer(b"".join(ids), dtype="<i4"))
     return encode
@@ -194,6 +227,6 @@ def decode_column(model_file: str):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = piece_model(model_file)
         for rows in batches:
-            yield pa.array([model.decode(ids.values.tolist() if ids.is_valid else ()) for ids in rows],
+            yield pa.array([model.decode(ids.values.drop_null().to_numpy().tolist() if ids.is_valid else ()) for ids in rows],
                            type=pa.string())
     return decode

@@ -155,8 +155,11 @@ def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
     path = tokenizer("piece_bpe_32k.model")
     model, library = pieces.PieceModel(path), SentencePieceProcessor(model_file=path)
-    for text in ["", "The  quick brown fox\n\tjumps", "naïve café 日本 🎉", "internationalization" * 60, "a" * 999]:
-        ids = np.frombuffer(model.encode(text), "<u4").tolist()
+    texts = ["", "The  quick brown fox\n\tjumps", "naïve café 日本 🎉", "internationalization" * 60, "a" * 999,
+             "inter internal international internationally " + "a" * 300, " ".join(words(3000, 5)),
+             "   three  spaces \n\n \n  end ", "a\0b c", "\n", " \n "]
+    for text, encoded in zip(texts, model.encode(texts), strict=True):
+        ids = np.frombuffer(encoded, "<u4").tolist()
         assert ids == library.encode(text) and model.decode(ids) == text
 
 
