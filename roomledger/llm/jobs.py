@@ -71,12 +71,10 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, their number, and whether they decode to its text."""
-    model_file = tokenizer_path("piece_bpe_32k.model")
-    encoded = _table(spark, source_dir, "documents").select(
-        "doc_id", "text", pieces.encode_column(model_file)("text").alias("piece_ids"))
-    return encoded.select(
-        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
-        (pieces.decode_column(model_file)("piece_ids") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    encode = pieces.encode_column(tokenizer_path("piece_bpe_32k.model"))
+    return _table(spark, source_dir, "documents").select("doc_id", encode("text").alias("encoded")).select(
+        "doc_id", F.size("encoded.ids").alias("n_pieces"), F.col("encoded.ids").alias("piece_ids"),
+        "encoded.round_trip")
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:

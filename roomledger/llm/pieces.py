@@ -207,17 +207,22 @@ def piece_model(model_file: str) -> PieceModel:
 
 
 def encode_column(model_file: str):
-    """Function from a text column to the ids of its pieces (``array<int>``).
+    """Function from a text column to ``ids`` of its pieces and ``round_trip``: whether they decode to it.
 
-    A NULL text counts as empty, and an empty text has no pieces.
+    A NULL text counts as empty, and an empty text has no pieces.  Both come from one function, as
+    Spark would run a second one in workers of its own, with the model in memory again.
     """
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids:array<int>,round_trip:boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = piece_model(model_file)
         for texts in batches:
-            ids = list(model.encode(text.as_py() or "" for text in texts))
-            yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4,
-                                           np.frombuffer(b"".join(ids), dtype="<i4"))
+            encoded, same = [], []
+            for text, ids in zip(texts, model.encode(text.as_py() or "" for text in texts), strict=True):
+                encoded.append(ids)
+                same.append(model.decode(np.frombuffer(ids, dtype="<u4").tolist()) == (text.as_py() or ""))
+            ids = pa.ListArray.from_arrays(np.cumsum([0, *(len(ids) // 4 for ids in encoded)], dtype=np.int32),
+                                           np.frombuffer(b"".join(encoded), dtype="<i4"))
+            yield pa.StructArray.from_arrays([ids, pa.array(same, type=pa.bool_())], ["ids", "round_trip"])
     return encode
 
 

@@ -167,7 +167,8 @@ def test_piece_columns_of_odd_texts(spark):
     path = tokenizer("piece_bpe_32k.model")
     texts = [None, "", " ", "one two  two", "日本\n🎉", "x" * 5000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    found = docs.withColumn("ids", pieces.encode_column(path)("text")).withColumn(
-        "back", pieces.decode_column(path)("ids")).orderBy("doc_id").collect()
+    found = docs.select("doc_id", pieces.encode_column(path)("text").alias("encoded")).select(
+        "doc_id", "encoded.*").withColumn("back", pieces.decode_column(path)("ids")).orderBy("doc_id").collect()
     assert [r.back for r in found] == [text or "" for text in texts]
     assert [bool(r.ids) for r in found] == [bool(text) for text in texts]
+    assert all(r.round_trip for r in found)
