@@ -23,9 +23,10 @@ MAX_TRAINING_FINDINGS = 50_000
 THRESHOLD = 0.5
 REPLACEMENT = "[secret]"
 
-#: Up to two words, then a word with a run of at least 16 key-like characters.
-_CANDIDATE = r"(?<!\S)((?:\S+\s+){0,2})(?=\S{16})(\S*?[A-Za-z0-9+/_\-]{16,}\S*)"
-_VALUE = r"[A-Za-z0-9+/_\-]{16,}=*"
+#: A whole run of at least 16 key-like characters.
+_VALUE = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+=*"
+#: Characters before a candidate in which a word like "password" is looked for.
+_CONTEXT_CHARS = 48
 #: Words that occur in identifiers, file names and addresses rather than in keys.
 DICTIONARY = ("about", "account", "article", "blog", "class", "config", "content", "data", "default",
               "document", "example", "file", "format", "home", "html", "http", "image", "index", "item",
@@ -44,6 +45,25 @@ _HARMLESS = r"^([0-9_\-]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})$"
 FEATURES = ("length", "transitions", "digit_share", "dictionary_share", "assigned", "made_up_path")
 
 
+def _candidates(text: Column) -> Column:
+    """Every candidate of a text, in order, as ``struct<secret, before>``.
+
+    ``before`` ends where the candidate starts, and may hold other candidates.
+    """
+    # Splitting at the candidates gives the text between them: one piece more than candidates.
+    parts = F.struct(F.regexp_extract_all(text, F.lit(_VALUE), F.lit(0)).alias("found"),
+                     F.split(text, _VALUE, -1).alias("gaps"))
+
+    def placed(part: Column) -> Column:
+        def before(i: Column) -> Column:
+            last = F.when(i > 0, F.concat(F.get(part.gaps, i - 1), F.get(part.found, i - 1))).otherwise("")
+            return F.right(F.concat(last, F.get(part.gaps, i)), F.lit(_CONTEXT_CHARS))
+        return F.transform(part.found, lambda value, i: F.struct(value.alias("secret"), before(i).alias("before")))
+
+    # The parts are bound once as a lambda variable; a column would be computed for each use.
+    return F.transform(F.array(parts), placed)[0]
+
+
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Candidate secrets: ``doc_id, text_key, secret`` and the ``FEATURES``.
 
@@ -51,11 +71,9 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     NULL and empty texts have no candidates.
     """
     found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col(path).cast("string").alias("path"),
-                        F.explode(F.regexp_extract_all("text", F.lit(_CANDIDATE), F.lit(0))).alias("found"))
-    placed = found.select("doc_id", "text_key", "path",
-                          F.regexp_extract("found", _VALUE, 0).alias("secret"), "found")
+                        F.explode(_candidates(F.col("text"))).alias("found"))
+    placed = found.select("doc_id", "text_key", "path", "found.*")
     value = F.col("secret")
-    before = F.expr("substring_index(found, secret, 1)")
     covered = F.length(F.regexp_replace(F.lower(value), "|".join(DICTIONARY), ""))
     return placed.where(value.rlike("[0-9]")).select(
         "doc_id", "text_key", "secret",
@@ -64,7 +82,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         .alias("transitions"),
         (F.regexp_count(value, F.lit("[0-9]")) / F.length(value)).alias("digit_share"),
         (1 - covered / F.length(value)).alias("dictionary_share"),
-        before.rlike(_ASSIGNED).cast("double").alias("assigned"),
+        F.col("before").rlike(_ASSIGNED).cast("double").alias("assigned"),
         F.coalesce(F.col("path").rlike(_MADE_UP_PATH).cast("double"), F.lit(0.0)).alias("made_up_path"))
 
 

@@ -111,6 +111,19 @@ def test_secrets_are_redacted(spark):
     assert all(got[d[0]] == d[1] for d in docs[20:])
 
 
+def test_every_key_of_a_text_is_a_candidate(spark):
+    # Keys made up for this test.
+    keys = [f"{random.Random(i).getrandbits(100):025x}" for i in range(12)]
+    texts = [f"AWS_SECRET_ACCESS_KEY={keys[0]}", f"docs/configuration/settings password: {keys[1]}",
+             f"{keys[2]} {keys[3]}", f'{{"token":"{keys[4]}","secret":"{keys[5]}"}}', "\n".join(keys[6:]), None, ""]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    found = {(r.doc_id, r.secret): r.assigned for r in secrets.find_candidates(docs).collect()}
+    assert found == {(0, keys[0]): 1, (1, keys[1]): 1, (2, keys[2]): 0, (2, keys[3]): 0, (3, keys[4]): 1,
+                     (3, keys[5]): 1, **{(4, k): 0 for k in keys[6:]}}
+    hidden = {r.doc_id: r.text for r in secrets.redact(docs).collect()}
+    assert not any(k in (text or "") for k in keys for text in hidden.values())
+
+
 def test_licenses(spark):
     docs = [(1, "x Released under the MIT License. y", None, None), (2, "Licensed under CC BY-NC 4.0.", None, None),
             (3, None, None, None), (4, "All rights reserved", None, None)]
