@@ -1,7 +1,7 @@
 """Credentials in texts, with false positives removed by a random forest.
 
-Long runs of key-like characters are candidates.  A forest judges each by its
-length, how often its characters change class, how much of it dictionary words
+Long runs of key-like characters are candidates, and so is whatever is assigned
+to a password, token or the like.  A forest judges each by its length, how often its characters change class, how much of it dictionary words
 cover, the path it was found in and the words before it.  It learns from
 labelled findings; without any, those whose format settles the matter serve.
 Everything runs inside the JVM.
@@ -23,8 +23,19 @@ MAX_TRAINING_FINDINGS = 50_000
 THRESHOLD = 0.5
 REPLACEMENT = "[secret]"
 
+#: Where a value is assigned: "password=", "token": ", "Secret => '" and the like.
+_ASSIGNMENT = (r"(?i:pass(?:word|wd|phrase)?|pwd|secret(?:[_-]?key)?|token|api[_-]?key|access[_-]?key|auth|credentials?"
+               r"|bearer)[\\\"'`\])]{0,3}\s{0,8}(?:=>|:=|={1,3}|:)(?:\*\*)?\s{0,8}[\"'`]?")
+#: An assigned value: up to its closing quote, or else up to white space, without the
+#: punctuation that ends it or the next assignment after a comma, semicolon or ampersand.
+_ASSIGNED_VALUE = (
+    # Cheap tests first: few places follow an operator.
+    r"(?=[^\s=>\"'`])(?!\*\*\s)(?<=[\s=:>*\"'`])(?<=[=:>](?:\*\*)?\s{0,8}[\"'`]?)(?<=" + _ASSIGNMENT + ")"
+    r"(?:(?<=\")[^\"\\\r\n]*+(?:\\.[^\"\\\r\n]*+)*+(?=\")|(?<=')[^'\\\r\n]*+(?:\\.[^'\\\r\n]*+)*+(?=')"
+    r"|(?:(?![.,;:)\]}>\"'`]*(?:\s|\z)|[,;&][\"']?[\w-]+[\"']?[=:])\S)++)")
 #: A whole run of at least 16 key-like characters.
-_VALUE = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+=*"
+_KEY_RUN = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+=*"
+_VALUE = f"{_ASSIGNED_VALUE}|{_KEY_RUN}"
 #: Characters before a candidate in which a word like "password" is looked for.
 _CONTEXT_CHARS = 48
 #: Words that occur in identifiers, file names and addresses rather than in keys.
@@ -34,40 +45,49 @@ DICTIONARY = ("about", "account", "article", "blog", "class", "config", "content
               "sample", "service", "string", "system", "table", "test", "text", "time", "type", "update",
               "user", "value", "version", "with")
 #: Words before a credential.
-_ASSIGNED = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credential|bearer)\W*$"
+_ASSIGNED = r"(?i)(pass(word|wd|phrase)?|pwd|secret([_-]?key)?|token|api[_-]?key|access[_-]?key|auth|credentials?|bearer)\W*$"
 #: Paths whose keys are mostly made up.
 _MADE_UP_PATH = r"(?i)(test|example|sample|demo|fixture|doc)"
 #: Formats that only credentials have: cloud access keys, code-hosting and chat tokens.
 _CERTAIN = r"^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_\-]{35})$"
 #: Numbers, dates and universally unique ids.
 _HARMLESS = r"^([0-9_\-]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})$"
+#: What stands for a value that is elsewhere or missing: types, variables, calls and masks.
+_PLACEHOLDER = (r"^((?i:none|null|nil|true|false|undefined|str|string|bytes|bool|int|required|optional)|[*.xX]+|<.*>"
+                r"|\$\{.*|\$\(.*|\{\{.*|%[sdr]|[A-Za-z_][\w.]*\(.*\))$")
+#: A value that is replaced wherever its text repeats it; others may be ordinary words.
+_TELLING = r"^(?=.*[0-9]).{8,}$|^\S{16,}$"
 
 FEATURES = ("length", "transitions", "digit_share", "dictionary_share", "assigned", "made_up_path")
 
 
+def _parts(text: Column) -> Column:
+    """The candidates ``found`` in a text and the ``gaps`` around them, one more than candidates."""
+    return F.struct(F.regexp_extract_all(text, F.lit(_VALUE), F.lit(0)).alias("found"),
+                    F.split(text, _VALUE, -1).alias("gaps"))
+
+
 def _candidates(text: Column) -> Column:
-    """Every candidate of a text, in order, as ``struct<secret, before>``.
+    """Every candidate of a text, in order, as ``struct<place, secret, before>``.
 
     ``before`` ends where the candidate starts, and may hold other candidates.
     """
-    # Splitting at the candidates gives the text between them: one piece more than candidates.
-    parts = F.struct(F.regexp_extract_all(text, F.lit(_VALUE), F.lit(0)).alias("found"),
-                     F.split(text, _VALUE, -1).alias("gaps"))
-
     def placed(part: Column) -> Column:
         def before(i: Column) -> Column:
             last = F.when(i > 0, F.concat(F.get(part.gaps, i - 1), F.get(part.found, i - 1))).otherwise("")
             return F.right(F.concat(last, F.get(part.gaps, i)), F.lit(_CONTEXT_CHARS))
-        return F.transform(part.found, lambda value, i: F.struct(value.alias("secret"), before(i).alias("before")))
+        return F.transform(part.found, lambda value, i: F.struct(
+            i.alias("place"), value.alias("secret"), before(i).alias("before")))
 
     # The parts are bound once as a lambda variable; a column would be computed for each use.
-    return F.transform(F.array(parts), placed)[0]
+    return F.transform(F.array(_parts(text)), placed)[0]
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Candidate secrets: ``doc_id, text_key, secret`` and the ``FEATURES``.
+    """Candidate secrets: ``doc_id, text_key, place, secret`` and the ``FEATURES``.
 
-    A candidate holds at least one digit.  ``text_key`` is a hash of the text.
+    A candidate that isn't assigned to anything holds at least one digit.
+    ``text_key`` is a hash of the text, ``place`` counts the text's matches.
     NULL and empty texts have no candidates.
     """
     found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col(path).cast("string").alias("path"),
@@ -75,8 +95,8 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     placed = found.select("doc_id", "text_key", "path", "found.*")
     value = F.col("secret")
     covered = F.length(F.regexp_replace(F.lower(value), "|".join(DICTIONARY), ""))
-    return placed.where(value.rlike("[0-9]")).select(
-        "doc_id", "text_key", "secret",
+    return placed.where(value.rlike("[0-9]") | F.col("before").rlike(f"{_ASSIGNMENT}$")).select(
+        "doc_id", "text_key", "place", "secret",
         F.length(value).cast("double").alias("length"),
         (F.regexp_count(value, F.lit("[0-9](?=[^0-9])|[a-z](?=[^a-z])|[A-Z](?=[^A-Z])")) / F.length(value))
         .alias("transitions"),
@@ -87,9 +107,14 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
 
 def label_by_format(findings: DataFrame) -> DataFrame:
-    """Findings whose format or assignment settles what they are, with ``label`` 1 or 0."""
+    """Findings whose format or assignment settles what they are, with ``label`` 1 or 0.
+
+    A short number may be a password or a setting; if one is assigned, nothing is settled.
+    """
     value = F.col("secret")
-    label: Column = (F.when(value.rlike(_HARMLESS), 0)
+    short_number = value.rlike(_HARMLESS) & (F.length(value) < 16)
+    label: Column = (F.when(short_number, None)
+                     .when(value.rlike(_HARMLESS) | value.rlike(_PLACEHOLDER), 0)
                      .when(value.rlike(_CERTAIN) | (F.col("assigned") == 1), 1))
     return findings.withColumn("label", label).where("label is not null")
 
@@ -124,13 +149,26 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source
 
 
 def redact(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source") -> DataFrame:
-    """``docs`` with each secret replaced by ``REPLACEMENT``; rows and other columns stay."""
+    """``docs`` with each secret replaced by ``REPLACEMENT``; rows and other columns stay.
+
+    A secret that can't be an ordinary word is also replaced where the same text repeats it.
+    """
+    telling = F.when(F.col("secret").rlike(_TELLING), F.col("secret"))
     secrets = (scan(docs, labelled, path).where("is_secret")
-               .groupBy("text_key").agg(F.collect_set("secret").alias("secrets_found"))
+               .groupBy("text_key").agg(F.collect_set("place").alias("secret_places"),
+                                        F.collect_set(telling).alias("secrets_found"))
                .withColumnRenamed("text_key", "secrets_text_key"))
     keyed = docs.withColumn("secrets_text_key", F.xxhash64("text")).join(secrets, "secrets_text_key", "left")
+
+    def hidden(part: Column) -> Column:
+        values = F.transform(part.found, lambda value, i: F.when(
+            F.array_contains("secret_places", i), F.lit(REPLACEMENT)).otherwise(value))
+        return F.array_join(F.flatten(F.zip_with(
+            part.gaps, values, lambda gap, value: F.array(gap, F.coalesce(value, F.lit(""))))), "")
+
     # Longer ones first, in case one secret is part of another.
     longest_first = F.expr("array_sort(secrets_found, (a, b) -> length(b) - length(a))")
-    cleaned = F.aggregate(longest_first, F.col("text"), lambda text, s: F.replace(text, s, F.lit(REPLACEMENT)))
-    return (keyed.withColumn("text", F.when(F.col("secrets_found").isNull(), F.col("text")).otherwise(cleaned))
-            .drop("secrets_text_key", "secrets_found"))
+    cleaned = F.aggregate(longest_first, F.transform(F.array(_parts(F.col("text"))), hidden)[0],
+                          lambda text, s: F.replace(text, s, F.lit(REPLACEMENT)))
+    return (keyed.withColumn("text", F.when(F.col("secret_places").isNull(), F.col("text")).otherwise(cleaned))
+            .drop("secrets_text_key", "secret_places", "secrets_found"))

@@ -124,6 +124,23 @@ def test_every_key_of_a_text_is_a_candidate(spark):
     assert not any(k in (text or "") for k in keys for text in hidden.values())
 
 
+def test_assigned_passwords_are_hidden_where_they_stand(spark):
+    # Passwords and card numbers made up for this test.
+    texts = {"password = hunter2secret": "password = [secret]",
+             "the pwd: a!b.c, the rest, a!b.c": "the pwd: [secret], the rest, a!b.c",
+             '{"password":"it\'s \\"me\\"","user":"bob"}': '{"password":"[secret]","user":"bob"}',
+             "token=ab1&password=cd!2; x": "token=[secret]&password=[secret]; x",
+             "passphrase: 'four plain words here' and here": "passphrase: '[secret]' and here",
+             "Password: sun. The sun rises": "Password: [secret]. The sun rises",
+             "secret=xk7!mn2.q then xk7!mn2.q": "secret=[secret] then [secret]",
+             "A password is needed; the secret garden": "A password is needed; the secret garden"}
+    docs = [(i, t, None, "a") for i, t in enumerate(texts)]
+    docs += [(100 + i, f"card {4000000000000000 + i * 7919} ok", None, "a") for i in range(20)]
+    got = {r.doc_id: r.text for r in secrets.redact(spark.createDataFrame(docs, DOCS)).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+    assert all(got[d[0]] == d[1] for d in docs[len(texts):])
+
+
 def test_licenses(spark):
     docs = [(1, "x Released under the MIT License. y", None, None), (2, "Licensed under CC BY-NC 4.0.", None, None),
             (3, None, None, None), (4, "All rights reserved", None, None)]
