@@ -1,8 +1,8 @@
 """Quality rules for documents: text measures and lines that a site repeats.
 
 A document fails on its own if it is too short or repeats itself.  Beyond that,
-lines are compared across documents: a line that very many different texts of
-one site hold is boilerplate, and a document of which little is left without
+lines are compared across documents: a line that a large share of one site's
+different texts hold is boilerplate, and a document of which little is left without
 such lines is rejected.  Everything is built from SQL functions.
 """
 
@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.llm.common import WHITE_SPACE
+from roomledger.llm.common import WHITE_SPACE, pinned, size_checked
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-#: Different texts of a site that may hold the same line.
-MAX_TEXTS_PER_LINE = 100
+#: Share of a site's different texts that may hold the same line.
+MAX_SHARE_PER_LINE = 0.05
+#: Different texts that a line needs to be frequent on a small site.
+MIN_TEXTS_PER_LINE = 5
 #: Share of a document's characters that must remain without frequent lines.
 MIN_REMAINING_SHARE = 0.2
 SYMBOLS = "#*$%&|<>"
@@ -65,23 +67,28 @@ def measures(docs: DataFrame) -> DataFrame:
             .drop("measured_words"))
 
 
-def frequent_line_chars(docs: DataFrame, host: str = "source",
-                        max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
+def frequent_line_chars(docs: DataFrame, host: str = "source", max_share: float = MAX_SHARE_PER_LINE,
+                        min_texts: int = MIN_TEXTS_PER_LINE) -> DataFrame:
     """Characters in frequent lines: ``(host, text_key, frequent_chars)``.
 
     A line, without regard to case and surrounding white space, is frequent if
-    more than ``max_texts`` different texts of its host hold it.  Copies of a
-    text count once, so a text isn't rejected for being copied often.
-    Documents without a host are compared with each other.
+    at least ``min_texts`` different texts of its host hold it and these are
+    more than ``max_share`` of the host's texts.  Copies of a text count once,
+    so a text isn't rejected for being copied often.  Documents without a host
+    are compared with each other.
     """
+    keyed = docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+                        F.xxhash64("text").alias("text_key"), "text")
+    sizes = pinned(keyed.where(F.btrim("text", F.lit(WHITE_SPACE)) != "").select("host", "text_key").distinct()
+                   .groupBy("host").agg(F.count(F.lit(1)).alias("host_texts")))
     normal = F.transform(_lines("text"), lambda x: F.lower(F.btrim(x, F.lit(WHITE_SPACE))))
-    lines = (docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                         F.xxhash64("text").alias("text_key"), F.explode(normal).alias("normal"))
+    lines = (keyed.select("host", "text_key", F.explode(normal).alias("normal"))
              .groupBy("host", "text_key", F.xxhash64("normal").alias("line"))
              # Copies of one text repeat each of its lines equally often.
              .agg(F.max(F.length("normal")).alias("chars")))
     frequent = (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"))
-                .where(F.col("texts") > max_texts).select("host", "line"))
+                .where(F.col("texts") >= min_texts).join(size_checked(sizes), "host")
+                .where(F.col("texts") > max_share * F.col("host_texts")).select("host", "line"))
     return (lines.join(frequent, ["host", "line"])
             .groupBy("host", "text_key").agg(F.sum("chars").alias("frequent_chars")))
 

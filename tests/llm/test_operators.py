@@ -92,6 +92,20 @@ def test_quality_measures_equal_plain_python(spark):
     assert {r.doc_id: r.n_dup_lines for r in rows}[1] == 1
 
 
+def test_frequent_lines_depend_on_the_size_of_the_site(spark):
+    menu, rare = " ".join(words(120, 901)), " ".join(words(120, 902))
+    docs = []
+    for site, pages in (("small", 40), ("large", 400)):
+        for i in range(pages):
+            line = menu if i % 10 == 0 else rare if i % 40 == 1 else " ".join(words(120, len(docs) + 1000))
+            docs.append((len(docs), f"{line}\npage {i}", None, site))
+    rows = quality.judge(spark.createDataFrame(docs + [(900, menu, None, "tiny")], DOCS)).collect()
+    assert {r.doc_id for r in rows if not r.kept} == {d[0] for d in docs if menu in d[1] and d[3] == "large"}
+    docs.append((1000, f"{menu}\nother", None, "small"))
+    rows = quality.judge(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r.doc_id for r in rows if not r.kept} == {d[0] for d in docs if menu in d[1]}
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     docs = [(i, f"{' '.join(words(30, i))}\nShare this page", None, f"s{i % 8}") for i in range(40)]
     copy = "\n".join(" ".join(words(9, 500 + k)) for k in range(4))
