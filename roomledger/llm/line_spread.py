@@ -4,6 +4,10 @@ Every line is hashed; one HyperLogLog sketch per line counts the sites it
 occurs on, and the sketches merge in the aggregation, so no line's sites are
 ever gathered.  Lines whose estimate lies near the limit get an exact distinct
 count.  Removal needs only built-in functions.
+
+A text that would lose most of its characters may be a copy, whose lines are on
+many sites only for that.  It loses just the lines that are on enough sites
+without such texts.
 """
 
 from __future__ import annotations
@@ -17,8 +21,7 @@ from roomledger.llm.common import WHITE_SPACE, pinned
 MIN_SITES = 5
 #: Relative distance from the limit within which an estimate isn't trusted.
 DOUBT = 0.25
-#: A document keeps all its lines if more of its characters than this would go:
-#: then it is a copy of another document, not a page with boilerplate.
+#: A document may be a copy of another one if more of its characters than this would go.
 MAX_REMOVED_SHARE = 0.5
 _LOG_REGISTERS = 10
 
@@ -44,7 +47,12 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = MI
 
     Documents without a site count for none.
     """
-    placed = _line_keys(docs, F.col(site).cast("string").alias("site")).where("site is not null")
+    return _on_many_sites(_line_keys(docs, F.col(site).cast("string").alias("site")), min_sites)
+
+
+def _on_many_sites(placed: DataFrame, min_sites: int) -> DataFrame:
+    """Lines that ``(site, line)`` rows place on at least ``min_sites`` sites, as ``(line)``."""
+    placed = placed.where("site is not null")
     spread = pinned(placed.groupBy("line")
                     .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(_LOG_REGISTERS))).alias("sites"))
                     .where(F.col("sites") >= min_sites * (1 - DOUBT)))
@@ -55,26 +63,45 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = MI
             .unionByName(exact.select("line")))
 
 
+def _lines_to_remove(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
+    """``(boilerplate_text_key, boilerplate_keys)`` of the texts that lose lines."""
+    text_key = F.xxhash64("text").alias("boilerplate_text_key")
+    listed = (_line_keys(docs, text_key).join(pinned(boilerplate_lines(docs, site, min_sites)), "line")
+              .groupBy("boilerplate_text_key").agg(F.collect_set("line").alias("boilerplate_keys")))
+    # Keys and lengths of the lines are enough to tell how much would go; the texts stay where they are.
+    sized = F.transform(_lines(F.col("text")), lambda x: F.struct(
+        line_key(x).alias("line"), (F.length(x) + 1).alias("chars")))
+    gone = F.aggregate("sized", F.lit(0), lambda total, x: total + F.when(
+        F.array_contains("boilerplate_keys", x.line), x.chars).otherwise(0))
+    marked = pinned(docs.select(text_key, F.col(site).cast("string").alias("site"), F.length("text").alias("chars"),
+                                sized.alias("sized"))
+                    .join(listed, "boilerplate_text_key")
+                    .select("boilerplate_text_key", "site", "boilerplate_keys",
+                            (gone > MAX_REMOVED_SHARE * F.col("chars")).alias("maybe_copy")))
+    pages = marked.where("not maybe_copy")
+    own = pinned(_on_many_sites(pages.select("site", F.explode("boilerplate_keys").alias("line")), min_sites))
+    copies = marked.where("maybe_copy").groupBy("boilerplate_text_key").agg(
+        F.first("boilerplate_keys").alias("boilerplate_keys"))
+    return (pages.groupBy("boilerplate_text_key").agg(F.first("boilerplate_keys").alias("boilerplate_keys"))
+            .unionByName(copies.select("boilerplate_text_key", F.explode("boilerplate_keys").alias("line"))
+                         .join(own, "line")
+                         .groupBy("boilerplate_text_key").agg(F.collect_set("line").alias("boilerplate_keys"))))
+
+
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` without their boilerplate lines, with ``n_lines`` and ``n_removed_lines``.
 
     The other columns, row count and order of lines stay; blank lines stay,
     too.  NULL and empty texts are returned as they are, with no lines.
     """
-    boilerplate = pinned(boilerplate_lines(docs, site, min_sites))
-    listed = (_line_keys(docs, F.xxhash64("text").alias("boilerplate_text_key"))
-              .join(boilerplate, "line")
-              .groupBy("boilerplate_text_key").agg(F.collect_set("line").alias("boilerplate_keys")))
     keyed = docs.withColumn("boilerplate_text_key", F.xxhash64("text")).join(
-        listed, "boilerplate_text_key", "left")
+        _lines_to_remove(docs, site, min_sites), "boilerplate_text_key", "left")
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("boilerplate_keys", line_key(x)))
-    joined = F.when(F.col("boilerplate_keys").isNotNull(), F.array_join(kept, "\n"))
-    removes = F.coalesce(F.length("boilerplate_text") >= F.length("text") * (1 - MAX_REMOVED_SHARE), F.lit(False))
+    goes = F.col("boilerplate_keys").isNotNull()
     n_lines = F.coalesce(F.size(_lines(F.col("text"))), F.lit(0))
-    out = keyed.withColumn("boilerplate_text", joined).withColumn("boilerplate_goes", removes)
+    out = keyed.withColumn("boilerplate_text", F.when(goes, F.array_join(kept, "\n")))
     out = out.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(n_lines))
     out = out.withColumn("n_removed_lines", F.when(
-        F.col("boilerplate_goes"), F.col("n_lines") - F.size(_lines(F.col("boilerplate_text")))).otherwise(0))
-    return (out.withColumn("text", F.when(F.col("boilerplate_goes"), F.col("boilerplate_text"))
-                           .otherwise(F.col("text")))
-            .drop("boilerplate_text_key", "boilerplate_keys", "boilerplate_text", "boilerplate_goes"))
+        goes, F.col("n_lines") - F.size(_lines(F.col("boilerplate_text")))).otherwise(0))
+    return (out.withColumn("text", F.when(goes, F.col("boilerplate_text")).otherwise(F.col("text")))
+            .drop("boilerplate_text_key", "boilerplate_keys", "boilerplate_text"))

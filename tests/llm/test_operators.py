@@ -116,6 +116,16 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert all(got[100 + i].text == copy for i in range(8)) and got[200].text is None
 
 
+def test_copies_and_short_pages_lose_known_boilerplate(spark):
+    docs = [(i, f"{' '.join(words(30, i))}\nShare this page", None, f"s{i % 8}") for i in range(40)]
+    copy = "\n".join(" ".join(words(9, 500 + k)) for k in range(4))
+    docs += [(100 + i, f"{copy}\nShare this page", None, f"s{i}") for i in range(8)]
+    docs += [(200, "Share this page\nshort", None, "s1"), (201, "share this page ", None, "s2")]
+    got = {r.doc_id: r for r in line_spread.remove_boilerplate(spark.createDataFrame(docs, DOCS)).collect()}
+    assert all(got[100 + i].text == copy and got[100 + i].n_removed_lines == 1 for i in range(8))
+    assert (got[200].text, got[201].text, got[201].n_removed_lines) == ("short", "", 1)
+
+
 def test_secrets_are_redacted(spark):
     # Credentials and card numbers made up for this test.
     docs = [(i, f"use password={random.Random(i).getrandbits(80):020x} now", None, "a") for i in range(20)]
