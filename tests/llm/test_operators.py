@@ -173,6 +173,20 @@ def test_licenses(spark):
     assert got[2].labels == "cc-by,cc-by-nc" and got[4].labels == "all-rights-reserved" and got[3].n_words == 0
 
 
+def test_variants_of_a_license_are_told_apart(spark):
+    notice = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+              "Public License as published by the Free Software Foundation, either version 3")
+    wanted = {"under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+              "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+              "a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 License": "cc-by-nc-sa",
+              notice.format("program", "Affero "): "agpl", notice.format("library", "Lesser "): "lgpl",
+              notice.format("program", ""): "gpl", "photo: CC BY-NC 4.0": "cc-by,cc-by-nc",
+              "photo: CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa", "All rights reserved. Commercial use": "all-rights-reserved"}
+    docs = [(i, text, None, None) for i, text in enumerate(wanted)]
+    got = {r.doc_id: r.labels for r in licenses.scan(spark.createDataFrame(docs, DOCS)).collect()}
+    assert [got[i] for i in range(len(docs))] == list(wanted.values())
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = rng.normal(size=(300, 16))
