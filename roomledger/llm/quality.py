@@ -74,23 +74,26 @@ def frequent_line_chars(docs: DataFrame, host: str = "source", max_share: float
     A line, without regard to case and surrounding white space, is frequent if
     at least ``min_texts`` different texts of its host hold it and these are
     more than ``max_share`` of the host's texts.  Copies of a text count once,
-    so a text isn't rejected for being copied often.  Documents without a host
-    are compared with each other.
+    so a text isn't rejected for being copied often; a line that a text repeats
+    counts each time.  Documents without a host are compared with each other.
     """
     keyed = docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                         F.xxhash64("text").alias("text_key"), "text")
-    sizes = pinned(keyed.where(F.btrim("text", F.lit(WHITE_SPACE)) != "").select("host", "text_key").distinct()
-                   .groupBy("host").agg(F.count(F.lit(1)).alias("host_texts")))
+    copies = pinned(keyed.where(F.btrim("text", F.lit(WHITE_SPACE)) != "")
+                    .groupBy("host", "text_key").agg(F.count(F.lit(1)).alias("copies")))
+    sizes = pinned(copies.groupBy("host").agg(F.count(F.lit(1)).alias("host_texts")))
     normal = F.transform(_lines("text"), lambda x: F.lower(F.btrim(x, F.lit(WHITE_SPACE))))
     lines = (keyed.select("host", "text_key", F.explode(normal).alias("normal"))
              .groupBy("host", "text_key", F.xxhash64("normal").alias("line"))
-             # Copies of one text repeat each of its lines equally often.
-             .agg(F.max(F.length("normal")).alias("chars")))
+             .agg(F.sum(F.length("normal")).alias("chars")))
     frequent = (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"))
                 .where(F.col("texts") >= min_texts).join(size_checked(sizes), "host")
                 .where(F.col("texts") > max_share * F.col("host_texts")).select("host", "line"))
     return (lines.join(frequent, ["host", "line"])
-            .groupBy("host", "text_key").agg(F.sum("chars").alias("frequent_chars")))
+            .groupBy("host", "text_key").agg(F.sum("chars").alias("chars"))
+            # Copies of one text repeat each of its lines equally often.
+            .join(copies, ["host", "text_key"])
+            .select("host", "text_key", F.expr("chars div copies").alias("frequent_chars")))
 
 
 def judge(docs: DataFrame, host: str = "source") -> DataFrame:

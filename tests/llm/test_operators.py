@@ -106,6 +106,17 @@ def test_frequent_lines_depend_on_the_size_of_the_site(spark):
     assert {r.doc_id for r in rows if not r.kept} == {d[0] for d in docs if menu in d[1]}
 
 
+def test_repeated_frequent_lines_count_each_time(spark):
+    menu = "home news sport weather travel contact"
+    page = "\n".join(f"{post}\n{menu}" for post in words(20, 7))
+    docs = [(i, f"{' '.join(words(60, i))}\n{menu}", None, "a") for i in range(20)]
+    docs += [(100 + i, page, None, "a") for i in range(3)]
+    got = {r.doc_id: r for r in quality.judge(spark.createDataFrame(docs, DOCS)).collect()}
+    assert all(got[i].kept and got[i].frequent_chars == len(menu) for i in range(20))
+    assert all(got[100 + i].frequent_chars == 20 * len(menu) and not got[100 + i].base_failed
+               and not got[100 + i].kept for i in range(3))
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     docs = [(i, f"{' '.join(words(30, i))}\nShare this page", None, f"s{i % 8}") for i in range(40)]
     copy = "\n".join(" ".join(words(9, 500 + k)) for k in range(4))
