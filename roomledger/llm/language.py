@@ -17,8 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled texts the profiles are learned from at most; more are sampled by hash.
-MAX_TRAINING_TEXTS = 20_000
+#: Labelled texts a language's profile is learned from, about; more are sampled by hash.
+MAX_TEXTS_PER_LANGUAGE = 5_000
+_HASH_SLOTS = 1 << 40
 PROFILE_SIZE = 400
 DOCUMENT_NGRAMS = 300
 UNKNOWN = "und"
@@ -67,10 +68,18 @@ def most_frequent(counts: np.ndarray, size: int) -> np.ndarray:
 
 
 def learn(labelled: DataFrame) -> Profiles:
-    """Profiles from ``(text, lang)`` rows; rows without text or language are ignored."""
-    known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = min(1.0, MAX_TRAINING_TEXTS / max(known.count(), 1))
-    sample = (known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    """Profiles from ``(text, lang)`` rows; rows without text or language are ignored.
+
+    Every language is sampled by itself, so rare ones keep all their texts.
+    """
+    known = labelled.where("text is not null and lang is not null").select(
+        "text", "lang", F.pmod(F.xxhash64("text"), F.lit(_HASH_SLOTS)).alias("slot"))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"), F.min("slot").alias("first")).collect()
+    # The first slot is always in, should a language have one text in very many copies.
+    ends = [(r.lang, max(r.first + 1, _HASH_SLOTS * MAX_TEXTS_PER_LANGUAGE // max(r.texts, MAX_TEXTS_PER_LANGUAGE)))
+            for r in sizes]
+    limits = labelled.sparkSession.createDataFrame(ends, "lang string, slot_end bigint")
+    sample = (known.join(F.broadcast(limits), "lang").where("slot < slot_end").select("text", "lang")
               .repartition(_SAMPLE_PARTITIONS))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,7 +87,8 @@ def learn(labelled: DataFrame) -> Profiles:
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
                 totals[lang] += ngram_counts(text, letters)
-        yield pd.DataFrame({"lang": list(totals), "counts": [c.tobytes() for c in totals.values()]})
+        if totals:
+            yield pd.DataFrame({"lang": list(totals), "counts": [c.tobytes() for c in totals.values()]})
 
     totals: dict[str, np.ndarray] = {}
     for row in sample.mapInPandas(count, "lang string, counts binary").toLocalIterator():

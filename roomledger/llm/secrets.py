@@ -1,10 +1,10 @@
 """Credentials in texts, with false positives removed by a random forest.
 
 Long runs of key-like characters are candidates, and so is whatever is assigned
-to a password, token or the like.  A forest judges each by its length, how often its characters change class, how much of it dictionary words
-cover, the path it was found in and the words before it.  It learns from
-labelled findings; without any, those whose format settles the matter serve.
-Everything runs inside the JVM.
+to a password, token or the like.  A forest judges each by its length, how often
+its characters change class, how much of it dictionary words cover, the path it
+was found in and the words before it.  It learns from labelled findings; without
+any, those whose format settles the matter serve.  Everything runs inside the JVM.
 """
 
 from __future__ import annotations

@@ -80,6 +80,13 @@ def test_languages_on_made_up_alphabets(spark):
     assert all(got[i] == ("xa" if i % 2 else "xv") for i in range(60)) and got[70] == got[71] == "und"
 
 
+def test_rare_languages_keep_all_their_texts(spark):
+    rare = spark.createDataFrame([(" ".join(words(30, i, "vwxyz")), "xv") for i in range(5)], "text string, lang string")
+    common = spark.range(200_000).selectExpr("concat('abc ', id) as text", "'xa' as lang")
+    alone, among = language.learn(rare), language.learn(common.union(rare))
+    assert among.languages == ["xa", "xv"] and among.ranked[1].tolist() == alone.ranked[0].tolist()
+
+
 def test_quality_measures_equal_plain_python(spark):
     base = words(30, 3)
     texts = [" ".join(base * 3), "a b\n\na b\n \t\nfifty # words", None, "", "f\x0bf\x0cf " * 20, " ".join(words(300, 4))]
