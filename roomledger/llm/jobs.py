@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm import (embeddings, language, licenses, line_spread, packing, pieces, quality,
-                            secrets, simhash, toxicity)
+from roomledger.llm import (decontamination, divergence, embeddings, language, licenses, line_spread, packing,
+                            pieces, quality, secrets, simhash, toxicity)
 from roomledger.llm.common import hash_slot
 from roomledger.sources.tables import table_path
 
@@ -85,3 +85,18 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return embeddings.near_duplicate_groups(_table(spark, source_dir, "embeddings"))
+
+
+def document_benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, and a digest of the items it comes from."""
+    found = decontamination.find_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", F.size("hit_words").cast("bigint").alias("n_hit"),
+        F.size("found_items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("found_items", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def document_source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the documents' sources differ in their words, from each other and from their language."""
+    return divergence.source_divergence(_table(spark, source_dir, "documents"))
