@@ -33,7 +33,7 @@ _KINDS = 4
 #: Letters of the words that are compared at a time with those of another block.
 _BLOCK_LETTERS = 1 << 16
 #: Different words that a task counts before it passes their counts on, rows of a product at a time.
-_COUNTED, _ROWS = 1_000_000, 512
+_COUNTED, _ROWS = 250_000, 512
 
 
 def ascii_lower(text: str) -> str:
