@@ -6,8 +6,8 @@ instead; each row's position inside its partition comes from
 ``monotonically_increasing_id`` (which encodes partition index and row
 index), and the partition offsets come from a per-partition count that has
 one row per partition.  The positions are pinned with a reliable checkpoint
-so that every later use sees the same partitioning.  The previous row is then found with an equi-join on
-the position, which Spark runs as an ordinary shuffled join.
+so that every later use sees the same partitioning.  The previous row is found within each range, and
+every range hands its last row on to the next one.
 """
 
 from __future__ import annotations
@@ -55,13 +55,24 @@ def with_previous(df: DataFrame, order_by: Sequence[Column | str], value_columns
     """Attach the previous row's ``value_columns`` in ``order_by`` order.
 
     With ``partition_by`` this is an ordinary window ``lag`` per group.
-    Without it the previous row comes from :func:`global_rank` and a join on
-    the position, so no single task holds the table.
+    Without it the rows are dealt into ranges, so no single task holds the
+    table; only the last row of each range travels to the range after it.
     """
+    previous = {prefix + c: F.lag(c) for c in value_columns}
     if partition_by:
         w = Window.partitionBy(*partition_by).orderBy(*order_by)
-        return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in value_columns])
-    ranked = global_rank(df, order_by, "__pos")
-    prev = ranked.select((F.col("__pos") + 1).alias("__pos"),
-                         *[F.col(c).alias(prefix + c) for c in value_columns])
-    return ranked.join(prev, "__pos", "left").drop("__pos")
+        return df.select("*", *[lag.over(w).alias(name) for name, lag in previous.items()])
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    w = Window.partitionBy("__range").orderBy(*order_by)
+    # The bounds of the ranges are sampled: a reliable checkpoint pins them for both uses.
+    placed = materialize(
+        df.repartitionByRange(n, *order_by).withColumn("__range", F.spark_partition_id())
+        .select("*", *[lag.over(w).alias(name) for name, lag in previous.items()],
+                (F.row_number().over(w) == 1).alias("__first"), F.lead(F.lit(True)).over(w).isNull().alias("__last")))
+    # One row per range, so ordering these takes one small task.
+    ranges = Window.orderBy("__range")
+    handed = placed.where("__last").select(
+        F.lead("__range").over(ranges).alias("__range"), F.struct(*value_columns).alias("__handed"))
+    return placed.join(F.broadcast(handed), "__range", "left").select(
+        *df.columns, *[F.when(F.col("__first"), F.col("__handed")[c]).otherwise(F.col(name)).alias(name)
+                       for c, name in zip(value_columns, previous)])

@@ -254,10 +254,10 @@ def pair_equal(df, column_a, column_b, row_condition=None):
 
 
 def pair_in_set(df, column_a, column_b, value_pairs_set, row_condition=None):
-    """Rows whose (a, b) pair is not in the list of allowed pairs."""
+    """Rows whose (a, b) pair is not in the list of allowed pairs; a pair that can't be compared for a NULL passes."""
     a, b = F.col(column_a), F.col(column_b)
     allowed = _combine([(a == F.lit(x)) & (b == F.lit(y)) for x, y in value_pairs_set], "any")
-    return filtered(df, row_condition).where(~F.coalesce(allowed, F.lit(False)))
+    return filtered(df, row_condition).where(~allowed)
 
 
 def _skip_rows(columns: Sequence[str], ignore_row_if: str) -> Column:

@@ -93,7 +93,7 @@ def sequential_values(df: DataFrame, column_name: str, interval: int = 1,
 def _monotonic(df, column_name, sort_column, strictly, row_condition, group_by, increasing):
     sort_column = sort_column or column_name
     base = filtered(df, row_condition)
-    ordered = with_previous(base, [F.col(sort_column).asc()], [column_name],
+    ordered = with_previous(base, [F.col(sort_column).asc()], list(dict.fromkeys([column_name, sort_column])),
                             partition_by=list(group_by or []))
     prev = F.col(f"previous_{column_name}")
     cur = F.col(column_name)
@@ -106,13 +106,13 @@ def _monotonic(df, column_name, sort_column, strictly, row_condition, group_by,
 
 def values_increasing(df, column_name, sort_column=None, strictly=True, row_condition=None,
                       group_by=None):
-    """Rows not above their predecessor in ``sort_column`` order; NULLs pass."""
+    """Rows not above their predecessor in ``sort_column`` order, with its ``previous_`` values; NULLs pass."""
     return _monotonic(df, column_name, sort_column, strictly, row_condition, group_by, True)
 
 
 def values_decreasing(df, column_name, sort_column=None, strictly=True, row_condition=None,
                       group_by=None):
-    """Rows not below their predecessor in ``sort_column`` order; NULLs pass."""
+    """Rows not below their predecessor in ``sort_column`` order, with its ``previous_`` values; NULLs pass."""
     return _monotonic(df, column_name, sort_column, strictly, row_condition, group_by, False)
 
 
@@ -144,7 +144,8 @@ def within_n_moving_stdevs(df: DataFrame, column_name: str, date_column_name: st
     """Periods whose metric is anomalous against the previous ``trend_periods`` rows.
 
     The metric is the per-period sum, optionally logged (NULL or ln 0 count
-    as 0) and differenced at ``lookback_periods``.  Scores in the last
+    as 0) and differenced at ``lookback_periods``, where a missing earlier
+    value counts as 0.  Scores in the last
     ``test_periods`` complete periods before ``as_of`` are reported when
     outside [-lower, upper] deviations; zero deviation passes.
     """
@@ -159,9 +160,10 @@ def within_n_moving_stdevs(df: DataFrame, column_name: str, date_column_name: st
     w = Window.partitionBy(*group_by).orderBy("metric_period")
     if take_diffs:
         series = series.withColumn(
-            "metric_value", F.col("metric_value") - F.lag("metric_value", lookback_periods).over(w))
+            "metric_value", F.col("metric_value") - F.lag("metric_value", lookback_periods, 0.0).over(w))
     trend = w.rowsBetween(-trend_periods, -1)
-    scored = (series.withColumn("metric_mean", F.avg("metric_value").over(trend))
+    scored = (series.withColumn("previous_metric", F.lag("metric", lookback_periods).over(w))
+              .withColumn("metric_mean", F.avg("metric_value").over(trend))
               .withColumn("metric_sd", F.stddev_samp("metric_value").over(trend))
               .withColumn("z_score", F.try_divide(F.col("metric_value") - F.col("metric_mean"),
                                                   F.col("metric_sd"))))

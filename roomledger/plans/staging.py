@@ -62,17 +62,14 @@ LISTING_TIE_ORDER = ["updated_at", "created_at", "listing_url", "name", "room_ty
                      "minimum_nights", "host_id", "price"]
 
 
-def stage_listings(raw_listings: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Latest version of each listing with parsed price and derived categories.
+def clean_listings(versions: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Staged columns of raw listing versions, one row for each.
 
     Nights are clamped for display, but stay type and bookability read the raw
     value, so a raw 0 shows as 1 night yet is not bookable.
     """
-    latest = latest_version(raw_listings, "id", LISTING_TIE_ORDER)
-    price = C.parse_money("price")
     nights = F.col("minimum_nights")
-    return (latest.where(F.col("id").isNotNull() & F.col("host_id").isNotNull())
-            .withColumn("_price", price)
+    return (versions.withColumn("_price", C.parse_money("price"))
             .select(
                 F.col("id").alias("listing_id"),
                 C.trim_spaces("listing_url").alias("listing_url"),
@@ -100,6 +97,12 @@ def stage_listings(raw_listings: DataFrame, settings: RunSettings = DEFAULT_SETT
             ))
 
 
+def stage_listings(raw_listings: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Latest version of each listing that has an owner, with parsed price and derived categories."""
+    latest = latest_version(raw_listings, "id", LISTING_TIE_ORDER)
+    return clean_listings(latest.where(F.col("id").isNotNull() & F.col("host_id").isNotNull()), settings)
+
+
 REVIEW_KEY = ["listing_id", "date", "reviewer_name"]
 
 
@@ -138,8 +141,7 @@ def clean_reviews(deduped: DataFrame, settings: RunSettings = DEFAULT_SETTINGS)
                 F.when(length < 50, "Very Short")
                  .when(length.between(50, 150), "Short")
                  .when(length.between(151, 300), "Medium")
-                 .when(length > 300, "Long")
-                 .otherwise("Unknown").alias("review_length_category"),
+                 .otherwise("Long").alias("review_length_category"),
                 settings.run_time().alias("loaded_at"),
                 F.lit("stg_reviews").alias("source_model"),
             ))

@@ -24,6 +24,14 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.schema(raw_schema(table)).parquet(table_path(source_dir, table))
 
 
+def stream_path(path: str) -> str:
+    """``path`` as a stream reads it: one file or a folder of them.
+
+    A stream refuses a single file unless its path is a pattern.
+    """
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_as_is(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Scan a table with the schema stored in its files (for schema audits)."""
     return spark.read.parquet(table_path(source_dir, table))

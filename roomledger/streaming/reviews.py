@@ -27,7 +27,7 @@ from roomledger.plans.settings import DEFAULT_SETTINGS, RunSettings
 from roomledger.plans.staging import clean_reviews, dedupe_raw_reviews
 from roomledger.session import table_location
 from roomledger.sources.schemas import raw_schema
-from roomledger.sources.tables import table_path
+from roomledger.sources.tables import stream_path, table_path
 from roomledger.sources.sinks import materialize, read_table, replace_partitions, try_read_table
 
 RAW_REVIEW_COLUMNS = [f.name for f in raw_schema("raw_reviews").fields]
@@ -82,8 +82,7 @@ def start_review_ingest(spark: SparkSession, reviews_path: str, dim_listing: Dat
     """
     stream = (spark.readStream.schema(raw_schema("raw_reviews"))
               .option("maxFilesPerTrigger", max_files_per_trigger)
-              # As a pattern the path may be a single file, which a stream refuses otherwise.
-              .parquet(f"{reviews_path[:-1]}[{reviews_path[-1]}]"))
+              .parquet(stream_path(reviews_path)))
 
     def handle(batch_df: DataFrame, _epoch_id: int) -> None:
         merge_review_batch(batch_df, dim_listing, dim_host, state_path, fact_path, settings)
