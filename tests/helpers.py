@@ -43,7 +43,8 @@ def sql_rows(con, sql: str, columns):
 
 
 def assert_matches_sql(df, con, sql: str):
-    columns = [c for c in df.columns if c not in RUN_TIME_COLUMNS]
+    stated = {d[0] for d in con.execute(f"SELECT * FROM ({sql}) AS q LIMIT 0").description}
+    columns = [c for c in df.columns if c in stated or c not in RUN_TIME_COLUMNS]
     got, expected = rows_of(df, columns), sql_rows(con, sql, columns)
     only_spark = set(got) - set(expected)
     only_sql = set(expected) - set(got)
