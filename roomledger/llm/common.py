@@ -38,6 +38,20 @@ def size_checked(keys: DataFrame, most: int = 200_000) -> DataFrame:
     return F.broadcast(keys) if keys.limit(most + 1).count() <= most else keys.hint("merge")
 
 
+def text_key(text: str = "text") -> Column:
+    """Hash of a text by which its copies find each other.
+
+    Rows without a text, or with an empty one, get keys of their own, so that they don't all meet in one task.
+    """
+    return F.when(F.col(text) != "", F.xxhash64(text)).otherwise(F.xxhash64(F.monotonically_increasing_id()))
+
+
+def carried(docs: DataFrame) -> Column:
+    """All columns but ``text`` as one, so that none can clash with those that an operator adds."""
+    others = [c for c in docs.columns if c != "text"]
+    return (F.struct(*others) if others else F.lit(None)).alias("doc")
+
+
 def hash_slot(key: Column, slots: int) -> Column:
     """``crc32`` of the key written as text, modulo ``slots``: a stable split of the rows."""
     return F.pmod(F.crc32(key.cast("string")), F.lit(slots))

@@ -44,20 +44,25 @@ def _letters() -> np.ndarray:
 def ngram_counts(text: str, letters: np.ndarray) -> np.ndarray:
     """How often each n-gram bucket occurs; whatever isn't a letter counts as one space."""
     counts = np.zeros(BUCKETS, dtype=np.int64)
-    text = text.lower()
+    text, tail = text.lower(), np.empty(0, dtype=np.uint32)
     for start in range(0, len(text), _SLICE_CHARS):
-        codes = np.frombuffer(text[start:start + _SLICE_CHARS].encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        end = start + _SLICE_CHARS
+        codes = np.frombuffer(text[start:end].encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         codes = np.where(letters[np.minimum(codes, BUCKETS - 1)], codes, np.uint32(32))
         gap = codes == 32
-        codes = np.concatenate([[32], codes[~(gap & np.concatenate([[True], gap[:-1]]))], [32]]).astype(np.uint32)
+        codes = codes[~(gap & np.concatenate([[start == 0 or tail[-1] == 32], gap[:-1]]))]
+        # A slice begins with the end of the one before it, whose n-grams aren't counted again.
+        codes = np.concatenate([tail if start else [32], codes, [32] if end >= len(text) else []]).astype(np.uint32)
         mixed = np.zeros(len(codes), dtype=np.uint32)
         for size, multiplier in enumerate(_MULTIPLIERS, 1):
             places = len(codes) - size + 1
             if places <= 0:
                 break
             mixed = mixed[:places] + codes[size - 1:] * multiplier
-            bucket = ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(16)
+            fresh = mixed[max(0, len(tail) - size + 1):]
+            bucket = ((fresh ^ (fresh >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(16)
             counts += np.bincount(bucket, minlength=BUCKETS)
+        tail = codes[1 - len(_MULTIPLIERS):]
     return counts
 
 

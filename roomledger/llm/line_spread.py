@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.llm.common import WHITE_SPACE, pinned
+from roomledger.llm.common import WHITE_SPACE, carried, pinned, size_checked, text_key
 
 #: Sites a line must occur on to be boilerplate.
 MIN_SITES = 5
@@ -57,7 +57,7 @@ def _on_many_sites(placed: DataFrame, min_sites: int) -> DataFrame:
                     .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(_LOG_REGISTERS))).alias("sites"))
                     .where(F.col("sites") >= min_sites * (1 - DOUBT)))
     doubtful = spread.where(F.col("sites") <= min_sites * (1 + DOUBT)).select("line")
-    exact = (placed.join(doubtful, "line", "left_semi").distinct()
+    exact = (placed.join(size_checked(doubtful), "line", "left_semi").distinct()
              .groupBy("line").agg(F.count(F.lit(1)).alias("sites")).where(F.col("sites") >= min_sites))
     return (spread.where(F.col("sites") > min_sites * (1 + DOUBT)).select("line")
             .unionByName(exact.select("line")))
@@ -65,15 +65,16 @@ def _on_many_sites(placed: DataFrame, min_sites: int) -> DataFrame:
 
 def _lines_to_remove(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
     """``(boilerplate_text_key, boilerplate_keys)`` of the texts that lose lines."""
-    text_key = F.xxhash64("text").alias("boilerplate_text_key")
-    listed = (_line_keys(docs, text_key).join(pinned(boilerplate_lines(docs, site, min_sites)), "line")
+    docs = docs.where("text <> ''")
+    key = text_key().alias("boilerplate_text_key")
+    listed = (_line_keys(docs, key).join(size_checked(pinned(boilerplate_lines(docs, site, min_sites))), "line")
               .groupBy("boilerplate_text_key").agg(F.collect_set("line").alias("boilerplate_keys")))
     # Keys and lengths of the lines are enough to tell how much would go; the texts stay where they are.
     sized = F.transform(_lines(F.col("text")), lambda x: F.struct(
         line_key(x).alias("line"), (F.length(x) + 1).alias("chars")))
     gone = F.aggregate("sized", F.lit(0), lambda total, x: total + F.when(
         F.array_contains("boilerplate_keys", x.line), x.chars).otherwise(0))
-    marked = pinned(docs.select(text_key, F.col(site).cast("string").alias("site"), F.length("text").alias("chars"),
+    marked = pinned(docs.select(key, F.col(site).cast("string").alias("site"), F.length("text").alias("chars"),
                                 sized.alias("sized"))
                     .join(listed, "boilerplate_text_key")
                     .select("boilerplate_text_key", "site", "boilerplate_keys",
@@ -92,16 +93,17 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     """``docs`` without their boilerplate lines, with ``n_lines`` and ``n_removed_lines``.
 
     The other columns, row count and order of lines stay; blank lines stay,
-    too.  NULL and empty texts are returned as they are, with no lines.
+    too.  Columns with the names of the two counts are replaced.  NULL and
+    empty texts are returned as they are, with no lines.
     """
-    keyed = docs.withColumn("boilerplate_text_key", F.xxhash64("text")).join(
+    keyed = docs.select(carried(docs), "text", text_key().alias("boilerplate_text_key")).join(
         _lines_to_remove(docs, site, min_sites), "boilerplate_text_key", "left")
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("boilerplate_keys", line_key(x)))
     goes = F.col("boilerplate_keys").isNotNull()
-    n_lines = F.coalesce(F.size(_lines(F.col("text"))), F.lit(0))
-    out = keyed.withColumn("boilerplate_text", F.when(goes, F.array_join(kept, "\n")))
-    out = out.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(n_lines))
-    out = out.withColumn("n_removed_lines", F.when(
-        goes, F.col("n_lines") - F.size(_lines(F.col("boilerplate_text")))).otherwise(0))
-    return (out.withColumn("text", F.when(goes, F.col("boilerplate_text")).otherwise(F.col("text")))
-            .drop("boilerplate_text_key", "boilerplate_keys", "boilerplate_text"))
+    out = keyed.withColumn("left_text", F.when(goes, F.array_join(kept, "\n")).otherwise(F.col("text")))
+    counts = {"n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(_lines(F.col("text")))),
+              "n_left": F.when(goes, F.size(_lines(F.col("left_text"))))}
+    own = [c for c in docs.columns if c not in ("n_lines", "n_removed_lines")]
+    return out.withColumns(counts).select(
+        *[(F.col("left_text") if c == "text" else F.col("doc")[c]).alias(c) for c in own], "n_lines",
+        F.when(goes, F.col("n_lines") - F.col("n_left")).otherwise(0).alias("n_removed_lines"))

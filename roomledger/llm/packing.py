@@ -15,7 +15,7 @@ import os
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,41 +26,100 @@ from roomledger.llm.common import pinned
 
 CAPACITY = 1024
 END_OF_TEXT = 2
-#: Words whose ids a task remembers at most.
-_REMEMBERED = 400_000
+#: Words whose ids a worker remembers at most, and characters of text that are tokenized together.
+_REMEMBERED, _TOGETHER = 1_000_000, 2_000_000
 #: Between two characters that aren't white space, a space always begins a new token.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-_OTHER_SPACE = re.compile(r"[^\S \n]| [ \n]")
+#: White space besides single spaces and line feeds between words.
+_ODD_SPACE = ("  ", " \n", "\n ", "\n\n", *map(chr, (
+    9, 11, 12, 13, 28, 29, 30, 31, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 _PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
-def words_of(text: str) -> list[str]:
-    """``text`` cut at places that no token spans; joined, the words give it back."""
-    if _OTHER_SPACE.search(text):
-        return _CUT.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
-
-
 class TokenIds:
-    """Token ids of texts as little-endian 32-bit numbers, remembering those of words."""
+    """Token ids of texts as little-endian 32-bit numbers, put together from those of their words.
+
+    A word is kept without the space before it.  One that follows a line feed
+    has its own ids and is kept with the line feed, which is always a token.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        #: Texts that are one token wherever they stand, inside of words, too.
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._line_feed = self._encode(["\n"])[0]
+        self._marks = dict(zip(".,;:!?", self._encode([*".,;:!?"])))
+        begins = [text.startswith(("\u0120", "\u010a")) for text, _ in
+                  sorted(self._tokenizer.get_vocab().items(), key=lambda item: item[1])]
+        self._begins_word = np.array(begins)
         self._known: dict[str, bytes] = {}
 
-    def __call__(self, text: str) -> bytes:
-        words, known = words_of(text), self._known
-        if new := list(set(words).difference(known)):
-            if len(known) + len(new) > _REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update(zip(new, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded)))
-        return b"".join(map(known.__getitem__, words))
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+
+    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words that aren't known yet.
+
+        They are encoded as one text and told apart by the space or line feed
+        before them.  A mark after a letter or digit is a token of its own, so
+        it is left to the word without it.
+        """
+        known, marked = self._known, {w: w[:-1] for w in words if w[-1] in self._marks and w[-2:-1].isalnum()}
+        bare = [*{marked.get(w, w) for w in words}.difference(known)]
+        if not bare:
+            return {w: known[body] + self._marks[w[-1]] for w, body in marked.items()}
+        ids = self._encode(["".join(w if w[0] == "\n" else " " + w for w in bare)])[0]
+        starts = np.flatnonzero(self._begins_word[np.frombuffer(ids, "<u4")]) * 4
+        new = {w: ids[a:b] for w, a, b in zip(bare, starts.tolist(), [*starts[1:].tolist(), len(ids)], strict=True)}
+        new.update({w: (new.get(body) or known[body]) + self._marks[w[-1]] for w, body in marked.items()})
+        return new
+
+    def _words(self, text: str) -> list[str] | None:
+        """The words of a text with a line feed before the first; None if it has other white space or added tokens."""
+        if (not text or text[0].isspace() or text[-1].isspace() or any(odd in text for odd in _ODD_SPACE)
+                or any(token in text for token in self._added)):
+            return None
+        return ("\n" + text.replace("\n", " \n")).split(" ")
+
+    def _odd_text(self, text: str) -> bytes:
+        """Ids of a text with any white space: only what holds some besides single spaces is encoded anew."""
+        if not text or any(token in text for token in self._added):
+            return self._encode([text])[0]
+        parts = _CUT.split(text)
+        # Only the space is white space and printable.
+        plain = [part[1:] if part[0] == " " and part[1:].isprintable() and " " not in part[1:] and part != " " else None
+                 for part in parts]
+        new = self._encode_words({w for w in plain if w is not None and w not in self._known})
+        rest = iter(self._encode([part for part, w in zip(parts, plain) if w is None]))
+        return b"".join(next(rest) if w is None else new.get(w) or self._known[w] for w in plain)
+
+    def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text, in order."""
+        part, size = [], 0
+        for text in texts:
+            part.append(text)
+            size += len(text)
+            if size >= _TOGETHER:
+                yield from self._encode_part(part)
+                part, size = [], 0
+        yield from self._encode_part(part)
+
+    def _encode_part(self, texts: list[str]) -> Iterator[bytes]:
+        split, known = [self._words(text) for text in texts], self._known
+        new = self._encode_words(set().union(*(words for words in split if words)).difference(known))
+        known.update(new)
+        for text, words in zip(texts, split):
+            if words is None:
+                yield self._odd_text(text)
+            else:
+                yield b"".join(map(known.__getitem__, words))[len(self._line_feed):]
+        # Frequent words come early; once the memory is full, later ones are only known to this part.
+        if len(known) > _REMEMBERED:
+            for word in new:
+                del known[word]
 
 
 def cut(ids: bytes, capacity: int) -> list[tuple[int, int, int, int]]:
@@ -76,13 +135,18 @@ def pieces_of(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) ->
     Every document ends with ``END_OF_TEXT``, so an empty or NULL text is one
     piece of one token.
     """
+    # A worker keeps a broadcast value from one task to the next, and with it the tokenizer and the words it knows.
+    kept = docs.sparkSession.sparkContext.broadcast({})
+
     @F.pandas_udf(_PIECES)
     def cut_texts(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token_ids, end = TokenIds(tokenizer_file), np.array([END_OF_TEXT], dtype="<u4").tobytes()
+        if not kept.value:
+            kept.value["token_ids"] = TokenIds(tokenizer_file)
+        token_ids, end = kept.value["token_ids"], np.array([END_OF_TEXT], dtype="<u4").tobytes()
         names = ("piece", "start", "length", "ids_crc32")
         for batch in texts:
-            yield pd.Series([[dict(zip(names, p)) for p in cut(token_ids(t or "") + end, capacity)]
-                             for t in batch])
+            yield pd.Series([[dict(zip(names, p)) for p in cut(ids + end, capacity)]
+                             for ids in token_ids(t or "" for t in batch)])
     return docs.select("doc_id", F.explode(cut_texts("text")).alias("p")).select("doc_id", "p.*")
 
 

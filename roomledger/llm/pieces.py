@@ -21,15 +21,18 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Characters that are encoded together, characters of words and number of borders remembered from one such part to the next.
-_TOGETHER, _REMEMBERED, _BORDERS = 2_000_000, 3_000_000, 300_000
+#: Characters that are encoded together, and words and borders remembered from one such part to the next.
+_TOGETHER, _REMEMBERED, _BORDERS = 2_000_000, 800_000, 300_000
 _NEVER = float("inf")
 #: Lengths of the longest piece after which the search looks for pieces that are final.
 _WINDOW = 8
 
 
 class PieceModel:
-    """Encoder and decoder for a SentencePiece byte-pair model with byte fallback."""
+    """Encoder and decoder for a SentencePiece byte-pair model with byte fallback.
+
+    Models whose pieces have probabilities instead of ranks are refused.
+    """
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
@@ -44,6 +47,8 @@ class PieceModel:
                          | {i: piece.encode() for piece, i in self._ids.items()})
         #: When merging makes a piece: better scores come first.
         self._time = {piece: -model.get_score(i) for piece, i in self._ids.items()}
+        if any(time % 1 for time in self._time.values()):
+            raise ValueError(f"{model_file} is not a byte-pair model: its scores are no ranks")
         self._longest = max(map(len, self._ids))
         #: Every string that some piece ends with, and whether it is a piece itself.
         self._ends = {piece[at:]: False for piece in self._ids for at in range(len(piece))} | dict.fromkeys(self._ids, True)
@@ -51,7 +56,8 @@ class PieceModel:
         self._edges: dict[str, tuple | None] = {}
         self._follows: dict[tuple[str, str], bool] = {}
         self._known: dict[str, bytes] = {}
-        self._remembered = 0
+        #: Words that don't decode to themselves.
+        self._altered: set[str] = set()
 
     def _words(self, text: str) -> list[str]:
         """``text`` cut at borders that no piece crosses, so that all paths meet there.
@@ -71,36 +77,49 @@ class PieceModel:
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
+        return (ids for ids, _ in self.encode_checked(texts))
+
+    def encode_checked(self, texts: Iterable[str]) -> Iterator[tuple[bytes, bool]]:
+        """Ids of each text, and whether they decode to it."""
         part, size = [], 0
         for text in texts:
-            part.append(self._words(text))
+            part.append(text)
             size += len(text)
             if size >= _TOGETHER:
                 yield from self._encode_part(part)
                 part, size = [], 0
         yield from self._encode_part(part)
 
-    def _encode_part(self, texts: list[list[str]]) -> Iterator[bytes]:
-        """Ids of texts given as words; in sorted order, words share the search over how they begin."""
-        if self._remembered > _REMEMBERED:
-            self._known.clear()
-            self._remembered = 0
+    def _encode_part(self, texts: list[str]) -> Iterator[tuple[bytes, bool]]:
+        """Ids of texts by their words; in sorted order, new words share the search over how they begin."""
+        split, known, altered = [self._words(text) for text in texts], self._known, self._altered
+        new = sorted(set().union(*split).difference(known))
         before, last = "", {0: ""}
-        for word in sorted(set().union(*texts).difference(self._known)):
+        for word in new:
             same, most = 0, min(len(before), len(word), _WINDOW * self._longest)
             while same < most and before[same] == word[same]:
                 same += 1
             ids = [i for piece in self.segment(word, last, same) for i in self._ids_of(piece)]
-            self._known[word] = array("I", ids).tobytes()
-            self._remembered += len(word)
+            known[word] = array("I", ids).tobytes()
+            # Words decode each by itself, so a text does if all of its words do.
+            if self._decoded(ids) != word:
+                altered.add(word)
             before = word
-        for words in texts:
-            yield b"".join(map(self._known.__getitem__, words))
+        for text, words in zip(texts, split):
+            # A space mark in the text itself becomes a space.
+            yield b"".join(map(known.__getitem__, words)), SPACE not in text and altered.isdisjoint(words)
+        # Frequent words come early; once the memory is full, later ones are only known to this part.
+        if len(known) > _REMEMBERED:
+            for word in new:
+                del known[word]
+            altered.difference_update(new)
+
+    def _decoded(self, ids: Iterable[int]) -> str:
+        return b"".join(map(self._encoded.__getitem__, ids)).decode("utf-8", "replace")
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that ``encode`` was given (space marks in it become spaces)."""
-        joined = b"".join(map(self._encoded.__getitem__, ids))
-        return joined.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return self._decoded(ids).replace(SPACE, " ")[1:]
 
     def segment(self, word: str, last: dict[int, str] | None = None, begun: int = 0) -> Iterator[str]:
         """Pieces of ``word`` in order, each as soon as it is final.
@@ -217,9 +236,9 @@ def encode_column(model_file: str):
         model = piece_model(model_file)
         for texts in batches:
             encoded, same = [], []
-            for text, ids in zip(texts, model.encode(text.as_py() or "" for text in texts), strict=True):
+            for ids, decodes in model.encode_checked(text.as_py() or "" for text in texts):
                 encoded.append(ids)
-                same.append(model.decode(np.frombuffer(ids, dtype="<u4").tolist()) == (text.as_py() or ""))
+                same.append(decodes)
             ids = pa.ListArray.from_arrays(np.cumsum([0, *(len(ids) // 4 for ids in encoded)], dtype=np.int32),
                                            np.frombuffer(b"".join(encoded), dtype="<i4"))
             yield pa.StructArray.from_arrays([ids, pa.array(same, type=pa.bool_())], ["ids", "round_trip"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.llm.common import WHITE_SPACE, pinned, size_checked
+from roomledger.llm.common import WHITE_SPACE, carried, pinned, size_checked, text_key
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -96,17 +96,20 @@ def frequent_line_chars(docs: DataFrame, host: str = "source", max_share: float
             .select("host", "text_key", F.expr("chars div copies").alias("frequent_chars")))
 
 
+_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+
+
 def judge(docs: DataFrame, host: str = "source") -> DataFrame:
-    """``docs`` with the measures, ``frequent_chars`` and the verdict ``kept``."""
-    measured = (measures(docs).withColumn("quality_host", F.coalesce(F.col(host).cast("string"), F.lit("")))
-                .withColumn("quality_key", F.xxhash64("text"))
-                .withColumn("quality_chars", F.coalesce(F.length("text"), F.lit(0)))
-                .drop("text"))
-    frequent = frequent_line_chars(docs, host).withColumnsRenamed(
-        {"host": "quality_host", "text_key": "quality_key"})
-    gone = F.coalesce(F.col("frequent_chars"), F.lit(0))
-    return (measured.join(frequent, ["quality_host", "quality_key"], "left")
-            .withColumn("frequent_chars", gone)
+    """``docs`` without ``text``, with the measures, ``frequent_chars`` and the verdict ``kept``.
+
+    Columns with these names are replaced.  NULL and empty texts fail.
+    """
+    measured = measures(docs.select(
+        carried(docs), "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+        text_key().alias("text_key"), F.coalesce(F.length("text"), F.lit(0)).alias("chars"))).drop("text")
+    added = [*_MEASURES, "frequent_chars", "kept"]
+    return (measured.join(frequent_line_chars(docs, host), ["host", "text_key"], "left")
+            .withColumn("frequent_chars", F.coalesce("frequent_chars", F.lit(0)))
             .withColumn("kept", ~F.col("base_failed") & (
-                F.col("quality_chars") - F.col("frequent_chars") >= MIN_REMAINING_SHARE * F.col("quality_chars")))
-            .drop("quality_host", "quality_key", "quality_chars"))
+                F.col("chars") - F.col("frequent_chars") >= MIN_REMAINING_SHARE * F.col("chars")))
+            .select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in ("text", *added)], *added))

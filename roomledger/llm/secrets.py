@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.llm.common import pinned
+from roomledger.llm.common import carried, pinned, text_key
 
 #: Labelled findings a forest is trained on at most; more are sampled by hash.
 MAX_TRAINING_FINDINGS = 50_000
@@ -158,7 +158,8 @@ def redact(docs: DataFrame, labelled: DataFrame | None = None, path: str = "sour
                .groupBy("text_key").agg(F.collect_set("place").alias("secret_places"),
                                         F.collect_set(telling).alias("secrets_found"))
                .withColumnRenamed("text_key", "secrets_text_key"))
-    keyed = docs.withColumn("secrets_text_key", F.xxhash64("text")).join(secrets, "secrets_text_key", "left")
+    keyed = docs.select(carried(docs), "text", text_key().alias("secrets_text_key")).join(
+        secrets, "secrets_text_key", "left")
 
     def hidden(part: Column) -> Column:
         values = F.transform(part.found, lambda value, i: F.when(
@@ -170,5 +171,6 @@ def redact(docs: DataFrame, labelled: DataFrame | None = None, path: str = "sour
     longest_first = F.expr("array_sort(secrets_found, (a, b) -> length(b) - length(a))")
     cleaned = F.aggregate(longest_first, F.transform(F.array(_parts(F.col("text"))), hidden)[0],
                           lambda text, s: F.replace(text, s, F.lit(REPLACEMENT)))
-    return (keyed.withColumn("text", F.when(F.col("secret_places").isNull(), F.col("text")).otherwise(cleaned))
-            .drop("secrets_text_key", "secret_places", "secrets_found"))
+    hidden_text = F.when(F.col("secret_places").isNull(), F.col("text")).otherwise(cleaned)
+    return keyed.withColumn("hidden_text", hidden_text).select(
+        *[(F.col("hidden_text") if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])

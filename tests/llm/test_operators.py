@@ -234,7 +234,7 @@ def test_packing_is_gapless_and_tight(spark):
     assert len(bins) <= sum(r.length for r in rows) / 1024 * 1.05 + 1
     whole = packing.TokenIds(path)
     text = "two  spaces\n  and\ttabs   x's <|endoftext|> y"
-    assert np.frombuffer(whole(text), "<u4").tolist() == whole._tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(next(whole([text])), "<u4").tolist() == whole._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_equal_the_library(spark):
