@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.llm.common import pinned, size_checked
+from roomledger.llm.common import arrow_batch_rows, pinned, size_checked
 
 MIN_LETTERS = 5
 MIN_OCCURRENCES = 3
@@ -32,8 +32,9 @@ _LETTERS = [*map(chr, range(ord("a"), ord("z") + 1)), *map(chr, range(0xC0, 0x10
 _KINDS = 4
 #: Letters of the words that are compared at a time with those of another block.
 _BLOCK_LETTERS = 1 << 16
-#: Different words that a task counts before it passes their counts on, rows of a product at a time.
-_COUNTED, _ROWS = 250_000, 512
+#: Texts passed to a task at a time, different words that it counts before it passes their counts on, and rows
+#: of a product at a time.
+_TEXTS_TOGETHER, _COUNTED, _ROWS = 500, 250_000, 512
 
 
 def ascii_lower(text: str) -> str:
@@ -200,7 +201,8 @@ def spelling_variants(docs: DataFrame, min_letters: int = MIN_LETTERS, min_occur
     at least ``ratio`` times as often; ``root`` is the last of a chain of
     forms.  Only the ``text`` of ``docs`` is read.  Without words there are no rows.
     """
-    words = pinned(word_counts(docs, min_letters, min_occurrences))
+    with arrow_batch_rows(docs.sparkSession, _TEXTS_TOGETHER):
+        words = pinned(word_counts(docs, min_letters, min_occurrences))
     near = near_words(words)
     holds = F.col("form_n") >= ratio * F.col("n")
     formed = pinned(words.join(near, "word", "left").select(
