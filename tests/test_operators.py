@@ -127,3 +127,11 @@ def test_quantiles_and_histogram(spark):
     assert out[100.0] and not out[3.0]
     h = {r.bucket: r.rows for r in P.histogram(df, "p", 0, 50, 10).collect()}
     assert h == {1: 4, 11: 1}
+
+
+def test_pairs_with_a_null_pass_the_set_of_pairs(spark):
+    from roomledger.operators.quality.rows import pair_in_set
+    df = spark.createDataFrame([(1, "a", "x"), (2, "a", "y"), (3, None, "x"), (4, "a", None), (5, "b", None)],
+                               "id long, a string, b string")
+    # (b, NULL) is in no allowed pair whatever the NULL stands for.
+    assert sorted(r.id for r in pair_in_set(df, "a", "b", [("a", "x"), ("c", "y")]).collect()) == [2, 5]
