@@ -24,17 +24,9 @@ def review_sentiment_pivot(stg_reviews: DataFrame) -> DataFrame:
     values = [v for v, _ in SENTIMENT_COLUMNS]
     names = [n for _, n in SENTIMENT_COLUMNS]
     counts = RS.pivot(stg_reviews, ["listing_id"], "sentiment_category", values, aliases=names)
-    totals = stg_reviews.groupBy("listing_id").agg(F.count(F.lit(1)).alias("total"))
-    return counts.join(totals, "listing_id").select(
-        "listing_id", *[F.col(n).cast("bigint").alias(n) for n in names], "total")
-
-
-def review_sentiment_pivot_single_pass(stg_reviews: DataFrame) -> DataFrame:
-    """Same as :func:`review_sentiment_pivot` in one aggregate (no join)."""
-    c = F.col("sentiment_category")
-    return stg_reviews.groupBy("listing_id").agg(
-        *[F.count_if(c == v).alias(n) for v, n in SENTIMENT_COLUMNS],
-        F.count(F.lit(1)).alias("total"))
+    # Every review has one of the categories.
+    total = sum((F.col(n) for n in names), F.lit(0)).cast("bigint")
+    return counts.select("listing_id", *[F.col(n).cast("bigint").alias(n) for n in names], total.alias("total"))
 
 
 def host_metrics_unpivot(dim_host: DataFrame) -> DataFrame:
