@@ -34,7 +34,7 @@ def current_positions(locations: DataFrame) -> DataFrame:
         .select("listing_id", "latitude", "longitude")
 
 
-def _cube(edge: Column, shift: tuple[int, int, int] = (0, 0, 0)) -> Column:
+def cube_of(edge: Column, shift: tuple[int, int, int] = (0, 0, 0)) -> Column:
     """The cube with this edge (in earth radii) that a row's coordinates fall in."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     places = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
@@ -42,10 +42,10 @@ def _cube(edge: Column, shift: tuple[int, int, int] = (0, 0, 0)) -> Column:
                       for (axis, place), by in zip(places.items(), shift)])
 
 
-def _cubes_around(edge: Column) -> Column:
+def cubes_around(edge: Column) -> Column:
     """A row's own cube and the 26 next to it."""
     steps = (-1, 0, 1)
-    return F.array(*[_cube(edge, (x, y, z)) for x in steps for y in steps for z in steps])
+    return F.array(*[cube_of(edge, (x, y, z)) for x in steps for y in steps for z in steps])
 
 
 def _ring_edge(ring: Column) -> Column:
@@ -73,15 +73,15 @@ def nearest_landmark(locations: DataFrame, landmarks: DataFrame) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.lit(last))).alias("ring")
 
     around = (_sites(landmarks).select("*", rings(RINGS))
-              .select("ring", F.explode(_cubes_around(_ring_edge(F.col("ring")))).alias("cube"), "landmark_id",
+              .select("ring", F.explode(cubes_around(_ring_edge(F.col("ring")))).alias("cube"), "landmark_id",
                       F.col("name").alias("landmark_name"), F.col("latitude").alias("site_latitude"),
                       F.col("longitude").alias("site_longitude")))
     listing = ["listing_id", "latitude", "longitude"]
     first = (current_positions(locations).select(*listing, rings(RINGS - 1))
-             .withColumn("cube", _cube(_ring_edge(F.col("ring"))))
+             .withColumn("cube", cube_of(_ring_edge(F.col("ring"))))
              .join(around.select("ring", "cube").distinct(), ["ring", "cube"], "left_semi")
              .groupBy(*listing).agg((F.min("ring") + 1).alias("ring")))
-    candidates = first.withColumn("cube", _cube(_ring_edge(F.col("ring")))).join(around, ["ring", "cube"])
+    candidates = first.withColumn("cube", cube_of(_ring_edge(F.col("ring")))).join(around, ["ring", "cube"])
     return (candidates.groupBy(*listing)
             .agg(F.min(F.struct(_distance_km().alias("distance_km"), "landmark_id", "landmark_name")).alias("b"))
             .select(*listing, "b.landmark_id", "b.landmark_name", "b.distance_km"))
@@ -95,10 +95,10 @@ def landmark_listing_counts(locations: DataFrame, landmarks: DataFrame,
     edge = F.lit(far / (EARTH_RADIUS_MILES * KM_PER_MILE) * 1.001)
     around = _sites(landmarks).select(
         "landmark_id", F.col("latitude").alias("site_latitude"), F.col("longitude").alias("site_longitude"),
-        F.explode(_cubes_around(edge)).alias("cube"))
+        F.explode(cubes_around(edge)).alias("cube"))
     reviewed = stg_reviews.select("listing_id").distinct().withColumn("reviewed", F.lit(True))
     close = (current_positions(locations).join(reviewed, "listing_id", "left")
-             .withColumn("cube", _cube(edge)).join(around, "cube")
+             .withColumn("cube", cube_of(edge)).join(around, "cube")
              .withColumn("distance_km", _distance_km()).where(F.col("distance_km") <= far))
     # A listing has one position and a landmark one site, so every pair occurs once.
     counts = close.groupBy("landmark_id").agg(
