@@ -218,6 +218,29 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902))
 
 
+@pytest.mark.parametrize("tile", [4096, 70])
+def test_embedding_groups_equal_brute_force_near_the_threshold(spark, monkeypatch, tile):
+    """Many pairs lie within the rounding error of 8-bit vectors, in one tile or across several."""
+    monkeypatch.setattr(embeddings, "TILE_VECTORS", tile)
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(6, 24))
+    rows = np.repeat(centres, 50, axis=0) + 0.33 * rng.normal(size=(300, 24))
+    rows[250:260] = rows[0]
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    cosine = unit @ unit.T
+    assert (np.abs(cosine - 0.9) < 0.005).sum() > 500
+    close = cosine >= 0.9
+    low = np.arange(300)
+    for _ in range(300):
+        low = np.where(close, low[None, :], 300).min(axis=1)
+    table = [(i, r.tolist()) for i, r in enumerate(rows)] + [(700, [1.0, 2.0]), (701, [2.0, 4.0]), (702, None)]
+    got = {r.vec_id: r for r in embeddings.near_duplicate_groups(
+        spark.createDataFrame(table, "vec_id bigint, embedding array<double>")).collect()}
+    assert [got[i].n_links for i in range(300)] == (close.sum(1) - 1).tolist()
+    assert [got[i].component_id for i in range(300)] == low.tolist()
+    assert [(got[i].n_links, got[i].component_id) for i in (700, 701, 702)] == [(1, 700), (1, 700), (0, 702)]
+
+
 def test_packing_is_gapless_and_tight(spark):
     path = tokenizer("byte_bpe_50k.json")
     docs = [(i, " ".join(words(random.Random(i).randint(0, 900), i)), None, None) for i in range(200)]
