@@ -3,11 +3,15 @@
 A check passes when its result is empty.  Unless a check says otherwise a
 NULL predicate is not a violation.  ``row_condition`` (a SQL predicate or
 ``Column``) filters the model first.
+
+Checks marked ``row_check`` also give their condition as ``check.broken(...)``,
+with the same arguments but for the table, to count many checks in one pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +30,15 @@ def filtered(df: DataFrame, row_condition: Column | str | None) -> DataFrame:
     return df if row_condition is None else df.where(_expr(row_condition))
 
 
+def row_check(broken: Callable[..., Column]) -> Callable[..., DataFrame]:
+    """A check of single rows, made from the condition that says whether a row breaks it."""
+    @functools.wraps(broken)
+    def failing_rows(df: DataFrame, *args, row_condition: Column | str | None = None, **options) -> DataFrame:
+        return filtered(df, row_condition).where(broken(*args, **options))
+    failing_rows.broken = broken
+    return failing_rows
+
+
 def in_range(value: Column, min_value=None, max_value=None, strictly: bool = False) -> Column:
     """Predicate for ``min <= value <= max`` (strict with ``strictly``); a missing bound is open."""
     if min_value is None and max_value is None:
@@ -138,27 +151,31 @@ def expect_between(df: DataFrame, expression: str | Column, min_value=None, max_
 
 # --- column values ---------------------------------------------------------
 
-def values_between(df, column, min_value=None, max_value=None, row_condition=None, strictly=False):
-    return expect_between(df, F.col(column), min_value, max_value, None, row_condition, strictly)
+@row_check
+def values_between(column: str, min_value=None, max_value=None, strictly: bool = False) -> Column:
+    return ~in_range(F.col(column), min_value, max_value, strictly)
 
 
-def values_in_set(df: DataFrame, column: str, value_set: Sequence,
-                  row_condition=None) -> DataFrame:
+@row_check
+def values_in_set(column: str, value_set: Sequence) -> Column:
     """Rows whose value is outside the set; NULL counts as outside."""
     c = F.col(column)
-    return filtered(df, row_condition).where(~F.coalesce(c.isin(list(value_set)), F.lit(False)))
+    return ~F.coalesce(c.isin(list(value_set)), F.lit(False))
 
 
-def values_not_in_set(df, column, value_set, row_condition=None) -> DataFrame:
-    return filtered(df, row_condition).where(F.col(column).isin(list(value_set)))
+@row_check
+def values_not_in_set(column, value_set) -> Column:
+    return F.col(column).isin(list(value_set))
 
 
-def values_null(df, column, row_condition=None) -> DataFrame:
-    return filtered(df, row_condition).where(F.col(column).isNotNull())
+@row_check
+def values_null(column) -> Column:
+    return F.col(column).isNotNull()
 
 
-def values_not_null(df, column, row_condition=None) -> DataFrame:
-    return filtered(df, row_condition).where(F.col(column).isNull())
+@row_check
+def values_not_null(column) -> Column:
+    return F.col(column).isNull()
 
 
 def values_unique(df, column, row_condition=None) -> DataFrame:
@@ -186,8 +203,9 @@ def value_lengths_between(df, column, min_value=None, max_value=None, row_condit
     return expect_between(df, F.length(column), min_value, max_value, None, row_condition, strictly)
 
 
-def value_lengths_equal(df, column, value, row_condition=None):
-    return filtered(df, row_condition).where(F.length(column) != value)
+@row_check
+def value_lengths_equal(column, value) -> Column:
+    return F.length(column) != value
 
 
 def _combine(conditions: list[Column], match_on: str) -> Column:
@@ -199,65 +217,76 @@ def _combine(conditions: list[Column], match_on: str) -> Column:
     return out
 
 
-def match_like(df, column, like_pattern, row_condition=None):
-    return filtered(df, row_condition).where(~F.col(column).like(like_pattern))
+@row_check
+def match_like(column, like_pattern) -> Column:
+    return ~F.col(column).like(like_pattern)
 
 
-def match_like_list(df, column, like_pattern_list, match_on="any", row_condition=None):
+@row_check
+def match_like_list(column, like_pattern_list, match_on="any") -> Column:
     hits = [F.col(column).like(p) for p in like_pattern_list]
-    return filtered(df, row_condition).where(~_combine(hits, match_on))
+    return ~_combine(hits, match_on)
 
 
-def not_match_like(df, column, like_pattern, row_condition=None):
-    return filtered(df, row_condition).where(F.col(column).like(like_pattern))
+@row_check
+def not_match_like(column, like_pattern) -> Column:
+    return F.col(column).like(like_pattern)
 
 
-def not_match_like_list(df, column, like_pattern_list, match_on="any", row_condition=None):
+@row_check
+def not_match_like_list(column, like_pattern_list, match_on="any") -> Column:
     """``any``: rows matching every pattern; ``all``: rows matching at least one."""
     misses = [~F.col(column).like(p) for p in like_pattern_list]
-    return filtered(df, row_condition).where(~_combine(misses, match_on))
+    return ~_combine(misses, match_on)
 
 
 def _with_flags(regex: str, flags: str) -> str:
     return f"(?{flags}){regex}" if flags else regex
 
 
-def match_regex(df, column, regex, row_condition=None, flags: str = ""):
+@row_check
+def match_regex(column, regex, flags: str = "") -> Column:
     """Rows with no (unanchored) match of ``regex``; ``flags`` are inline flags like ``i``."""
-    return filtered(df, row_condition).where(~F.col(column).rlike(_with_flags(regex, flags)))
+    return ~F.col(column).rlike(_with_flags(regex, flags))
 
 
-def match_regex_list(df, column, regex_list, match_on="any", row_condition=None, flags=""):
+@row_check
+def match_regex_list(column, regex_list, match_on="any", flags="") -> Column:
     hits = [F.col(column).rlike(_with_flags(r, flags)) for r in regex_list]
-    return filtered(df, row_condition).where(~_combine(hits, match_on))
+    return ~_combine(hits, match_on)
 
 
-def not_match_regex(df, column, regex, row_condition=None, flags=""):
-    return filtered(df, row_condition).where(F.col(column).rlike(_with_flags(regex, flags)))
+@row_check
+def not_match_regex(column, regex, flags="") -> Column:
+    return F.col(column).rlike(_with_flags(regex, flags))
 
 
-def not_match_regex_list(df, column, regex_list, match_on="any", row_condition=None, flags=""):
+@row_check
+def not_match_regex_list(column, regex_list, match_on="any", flags="") -> Column:
     misses = [~F.col(column).rlike(_with_flags(r, flags)) for r in regex_list]
-    return filtered(df, row_condition).where(~_combine(misses, match_on))
+    return ~_combine(misses, match_on)
 
 
 # --- several columns -------------------------------------------------------
 
-def pair_a_greater_than_b(df, column_a, column_b, or_equal=False, row_condition=None):
+@row_check
+def pair_a_greater_than_b(column_a, column_b, or_equal=False) -> Column:
     a, b = F.col(column_a), F.col(column_b)
     ok = (a >= b) if or_equal else (a > b)
-    return filtered(df, row_condition).where(~ok)
+    return ~ok
 
 
-def pair_equal(df, column_a, column_b, row_condition=None):
-    return filtered(df, row_condition).where(F.col(column_a) != F.col(column_b))
+@row_check
+def pair_equal(column_a, column_b) -> Column:
+    return F.col(column_a) != F.col(column_b)
 
 
-def pair_in_set(df, column_a, column_b, value_pairs_set, row_condition=None):
+@row_check
+def pair_in_set(column_a, column_b, value_pairs_set) -> Column:
     """Rows whose (a, b) pair is not in the list of allowed pairs; a pair that can't be compared for a NULL passes."""
     a, b = F.col(column_a), F.col(column_b)
     allowed = _combine([(a == F.lit(x)) & (b == F.lit(y)) for x, y in value_pairs_set], "any")
-    return filtered(df, row_condition).where(~allowed)
+    return ~allowed
 
 
 def _skip_rows(columns: Sequence[str], ignore_row_if: str) -> Column:
