@@ -120,5 +120,5 @@ def fact_vs_dim_review_totals_job(spark: SparkSession, source_dir: str) -> DataF
 def snapshot_row_count_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = dimension_tables(spark, source_dir)
     dim_listing, dim_host = materialize(t["dim_listing"]), materialize(t["dim_host"])
-    snapshot = build_fact_snapshot(dim_listing, dim_host)
+    snapshot = build_fact_snapshot(dim_listing, dim_host, by_month=False)
     return snapshot_row_counts(snapshot, dim_listing, dim_host)
