@@ -53,10 +53,10 @@ def document_packing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quality measures of every document and whether it is kept."""
+    """Quality measures of every document, whether it is kept, and its text without its site's frequent lines."""
     return quality.judge(_table(spark, source_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "kept", "frequent_chars")
+        "base_failed", "kept", "frequent_chars", "n_frequent_lines", "text")
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

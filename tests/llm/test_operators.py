@@ -124,6 +124,15 @@ def test_repeated_frequent_lines_count_each_time(spark):
                and not got[100 + i].kept for i in range(3))
 
 
+def test_texts_lose_the_frequent_lines_of_their_site(spark):
+    docs = [(i, f"{' '.join(words(60, i))}\n\n Home News \nend {i}", None, "a") for i in range(20)]
+    docs += [(100, f"{' '.join(words(60, 100))}\nhome news", None, "b"), (101, None, None, "a"), (102, "", None, "a")]
+    got = {r.doc_id: r for r in quality.judge(spark.createDataFrame(docs, DOCS)).collect()}
+    assert all(got[i].text == f"{' '.join(words(60, i))}\n\nend {i}" for i in range(20))
+    assert all((got[i].n_frequent_lines, got[i].frequent_chars, got[i].kept) == (1, 9, True) for i in range(20))
+    assert got[100].text == docs[20][1] and (got[101].text, got[102].text) == (None, "")
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     docs = [(i, f"{' '.join(words(30, i))}\nShare this page", None, f"s{i % 8}") for i in range(40)]
     copy = "\n".join(" ".join(words(9, 500 + k)) for k in range(4))
