@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomledger.plans.dimensions import dimension_tables
+from roomledger.plans.dimensions import listing_and_host_dimensions
 from roomledger.plans.facts import FACT_REVIEW_COLUMNS, REVIEW_MONTH, build_fact_reviews
 from roomledger.plans.settings import DEFAULT_SETTINGS, RunSettings
-from roomledger.plans.staging import clean_reviews, dedupe_raw_reviews
+from roomledger.plans.staging import clean_reviews, dedupe_raw_reviews, stage_reviews
 from roomledger.session import table_location
 from roomledger.sources.schemas import raw_schema
-from roomledger.sources.tables import stream_path, table_path
+from roomledger.sources.tables import read_raw, stream_path, table_path
 from roomledger.sources.sinks import materialize, read_table, replace_partitions, try_read_table
 
 RAW_REVIEW_COLUMNS = [f.name for f in raw_schema("raw_reviews").fields]
@@ -50,20 +50,22 @@ def merge_review_batch(batch: DataFrame, dim_listing: DataFrame, dim_host: DataF
     rows = (batch.select(*RAW_REVIEW_COLUMNS)
             .where(F.col("listing_id").isNotNull() & F.col("date").isNotNull())
             .withColumn(REVIEW_MONTH, _month()))
-    rows = materialize(rows)
     months = [r[REVIEW_MONTH] for r in rows.select(REVIEW_MONTH).distinct().collect()]
     if not months:
         return 0
     previous = try_read_table(spark, state_path)
     if previous is not None:
         old = previous.where(F.col(REVIEW_MONTH).isin(months)).select(*RAW_REVIEW_COLUMNS, REVIEW_MONTH)
-        rows = rows.unionByName(old)
-    survivors = materialize(dedupe_raw_reviews(rows))
+        # Kept first, as they replace files that they are read from.
+        survivors = materialize(dedupe_raw_reviews(rows.unionByName(old)))
+    else:
+        survivors = dedupe_raw_reviews(rows)
     replace_partitions(survivors, state_path, [REVIEW_MONTH])
-    staged = clean_reviews(survivors, settings)
-    fact = build_fact_reviews(staged, dim_listing, dim_host, settings)
+    state = read_table(spark, state_path).where(F.col(REVIEW_MONTH).isin(months))
+    staged = clean_reviews(state, settings)
+    fact = build_fact_reviews(staged, dim_listing, dim_host, settings, by_month=True)
     fact = fact.withColumn(REVIEW_MONTH, F.date_format("review_date", "yyyy-MM"))
-    written = replace_partitions(fact.hint("rebalance", REVIEW_MONTH), fact_path, [REVIEW_MONTH])
+    written = replace_partitions(fact, fact_path, [REVIEW_MONTH])
     if previous is not None:
         # A later copy of a review may have no comment; if it was a month's last one, no new rows replace it.
         left = {r[REVIEW_MONTH] for r in fact.select(REVIEW_MONTH).distinct().collect()}
@@ -109,8 +111,8 @@ def ingest_reviews(spark: SparkSession, reviews_path: str, target_dir: str,
 
 def reviews_stream_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the raw review files of ``source_dir`` into the review fact."""
-    t = dimension_tables(spark, source_dir)
-    dims = {"dim_listing": materialize(t["dim_listing"]), "dim_host": materialize(t["dim_host"]),
-            "stg_reviews": t["stg_reviews"]}
+    dim_listing, dim_host = listing_and_host_dimensions(spark, source_dir)
+    dims = {"dim_listing": dim_listing, "dim_host": dim_host,
+            "stg_reviews": stage_reviews(read_raw(spark, source_dir, "raw_reviews"))}
     return ingest_reviews(spark, table_path(source_dir, "raw_reviews"),
                           table_location(spark, source_dir, "review_stream"), dims)

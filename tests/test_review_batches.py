@@ -7,6 +7,7 @@ import datetime as dt
 from roomledger.plans.settings import UTC
 from roomledger.sources.schemas import raw_schema
 from roomledger.sources.sinks import read_table
+from roomledger.streaming import reviews as stream
 from roomledger.streaming.reviews import merge_review_batch
 
 
@@ -25,3 +26,14 @@ def test_a_month_whose_last_review_loses_its_comment_is_cleared(spark, tmp_path)
     assert load((5, "\tfine"), (6, "nice")) == [("2025-05", "\tfine"), ("2025-06", "nice")]
     assert load((5, " ")) == [("2025-06", "nice")]
     assert load((5, "good again")) == [("2025-05", "good again"), ("2025-06", "nice")]
+
+
+def test_only_batches_that_meet_earlier_reviews_are_kept_beside_the_table(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(stream, "materialize", lambda df, keep=stream.materialize: kept.append(df) or keep(df))
+    listing = spark.createDataFrame([(10, 1)], "listing_id bigint, host_id bigint")
+    host = spark.createDataFrame([(1,)], "host_id bigint")
+    for batches in (0, 1):
+        batch = spark.createDataFrame([(10, dt.datetime(2025, 5, 3, tzinfo=UTC), "a", "fine", "good")], raw_schema("raw_reviews"))
+        assert merge_review_batch(batch, listing, host, str(tmp_path / "state"), str(tmp_path / "fact")) == 1
+        assert len(kept) == batches
