@@ -18,7 +18,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,13 +27,17 @@ from roomledger.llm.common import pinned
 CAPACITY = 1024
 END_OF_TEXT = 2
 #: Words whose ids a worker remembers at most, and characters of text that are tokenized together.
-_REMEMBERED, _TOGETHER = 1_000_000, 2_000_000
+_REMEMBERED, _TOGETHER = 500_000, 2_000_000
+#: New words that are encoded as one text; the tokenizer needs many times the memory of what it encodes.
+_ENCODED = 5_000
 #: Between two characters that aren't white space, a space always begins a new token.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 #: White space besides single spaces and line feeds between words.
 _ODD_SPACE = ("  ", " \n", "\n ", "\n\n", *map(chr, (
     9, 11, 12, 13, 28, 29, 30, 31, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 _PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
+_ARROW_PIECES = pa.list_(pa.struct(
+    {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}))
 
 
 class TokenIds:
@@ -63,17 +67,19 @@ class TokenIds:
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Ids of words that aren't known yet.
 
-        They are encoded as one text and told apart by the space or line feed
+        Many are encoded as one text and told apart by the space or line feed
         before them.  A mark after a letter or digit is a token of its own, so
         it is left to the word without it.
         """
         known, marked = self._known, {w: w[:-1] for w in words if w[-1] in self._marks and w[-2:-1].isalnum()}
         bare = [*{marked.get(w, w) for w in words}.difference(known)]
-        if not bare:
-            return {w: known[body] + self._marks[w[-1]] for w, body in marked.items()}
-        ids = self._encode(["".join(w if w[0] == "\n" else " " + w for w in bare)])[0]
-        starts = np.flatnonzero(self._begins_word[np.frombuffer(ids, "<u4")]) * 4
-        new = {w: ids[a:b] for w, a, b in zip(bare, starts.tolist(), [*starts[1:].tolist(), len(ids)], strict=True)}
+        new = {}
+        for first in range(0, len(bare), _ENCODED):
+            some = bare[first:first + _ENCODED]
+            ids = self._encode(["".join(w if w[0] == "\n" else " " + w for w in some)])[0]
+            starts = np.flatnonzero(self._begins_word[np.frombuffer(ids, "<u4")]) * 4
+            ends = [*starts[1:].tolist(), len(ids)]
+            new.update((w, ids[a:b]) for w, a, b in zip(some, starts.tolist(), ends, strict=True))
         new.update({w: (new.get(body) or known[body]) + self._marks[w[-1]] for w, body in marked.items()})
         return new
 
@@ -138,15 +144,16 @@ def pieces_of(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) ->
     # A worker keeps a broadcast value from one task to the next, and with it the tokenizer and the words it knows.
     kept = docs.sparkSession.sparkContext.broadcast({})
 
-    @F.pandas_udf(_PIECES)
-    def cut_texts(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # Arrow hands over one text at a time; pandas would hold a second copy of a whole batch.
+    @F.arrow_udf(_PIECES)
+    def cut_texts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if not kept.value:
             kept.value["token_ids"] = TokenIds(tokenizer_file)
         token_ids, end = kept.value["token_ids"], np.array([END_OF_TEXT], dtype="<u4").tobytes()
         names = ("piece", "start", "length", "ids_crc32")
         for batch in texts:
-            yield pd.Series([[dict(zip(names, p)) for p in cut(ids + end, capacity)]
-                             for ids in token_ids(t or "" for t in batch)])
+            yield pa.array([[dict(zip(names, p)) for p in cut(ids + end, capacity)]
+                            for ids in token_ids(t.as_py() or "" for t in batch)], _ARROW_PIECES)
     return docs.select("doc_id", F.explode(cut_texts("text")).alias("p")).select("doc_id", "p.*")
 
 

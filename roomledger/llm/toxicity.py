@@ -31,6 +31,8 @@ BUCKET_BITS = 18
 #: Characters hashed at a time, so that a very long text needs little memory.
 SLICE_CHARS = 1 << 20
 _SAMPLE_PARTITIONS = 12
+#: Training texts whose features are unfolded at a time in a gradient step.
+_TEXTS_TOGETHER = 500
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], dtype=np.uint32)
 
 
@@ -150,29 +152,44 @@ def _select(counts: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, ratio[best]
 
 
+def _sums(present: list[np.ndarray], products: np.ndarray) -> np.ndarray:
+    """Sum of ``products`` over the features of each text."""
+    sizes = np.array([len(p) for p in present])
+    filled, sums = np.flatnonzero(sizes), np.zeros(len(present))
+    if len(filled):
+        starts = np.concatenate([[0], np.cumsum(sizes[filled])[:-1]]).astype(np.int64)
+        sums[filled] = np.add.reduceat(products[np.concatenate(present)], starts)
+    return sums
+
+
 def _logistic(present: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray,
               penalty: float = 1e-4, passes: int = 200) -> tuple[np.ndarray, float]:
-    """Logistic regression on features ``ratios[f]``, by accelerated gradient steps."""
-    sizes = np.array([len(p) for p in present])
-    filled = np.flatnonzero(sizes)
-    starts = np.concatenate([[0], np.cumsum(sizes[filled])[:-1]]).astype(np.int64)
-    columns = np.concatenate(present).astype(np.int32)
-    values = ratios.astype(np.float32)[columns]
+    """Logistic regression on features ``ratios[f]``, by accelerated gradient steps.
+
+    A step goes through the texts in blocks, so that beside ``present`` it
+    needs the same memory for any number of texts.
+    """
+    blocks = [slice(first, first + _TEXTS_TOGETHER) for first in range(0, len(present), _TEXTS_TOGETHER)]
+    values = ratios.astype(np.float32)
 
     def by_text(products: np.ndarray) -> np.ndarray:
-        sums = np.zeros(len(toxic))
-        if len(filled):
-            sums[filled] = np.add.reduceat(products, starts)
+        return np.concatenate([_sums(present[block], products) for block in blocks])
+
+    def by_feature(errors: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(ratios))
+        for block in blocks:
+            columns = np.concatenate(present[block]).astype(np.intp)
+            repeated = np.repeat(errors[block], [len(p) for p in present[block]])
+            np.add.at(sums, columns, (values[columns] * repeated).astype(float))
         return sums
 
     norm = by_text(values * values).mean() + 1.0
     weights, bias = np.zeros(len(ratios)), 0.0
     ahead, ahead_bias = weights, bias
     for step in range(1, passes + 1):
-        margin = by_text(values * ahead.astype(np.float32)[columns]) + ahead_bias
+        margin = by_text(values * ahead.astype(np.float32)) + ahead_bias
         error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic
-        slope = (np.bincount(columns, values * np.repeat(error.astype(np.float32), sizes), len(ratios))
-                 / len(toxic) + penalty * ahead)
+        slope = by_feature(error.astype(np.float32)) / len(toxic) + penalty * ahead
         new, new_bias = ahead - 2 / norm * slope, ahead_bias - 2 / norm * error.mean() * 4
         momentum = step / (step + 3)
         ahead, ahead_bias = new + momentum * (new - weights), new_bias + momentum * (new_bias - bias)

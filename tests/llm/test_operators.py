@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -250,6 +251,20 @@ def test_embedding_groups_equal_brute_force_near_the_threshold(spark, monkeypatc
     assert [(got[i].n_links, got[i].component_id) for i in (700, 701, 702)] == [(1, 700), (1, 700), (0, 702)]
 
 
+def test_toxicity_fit_needs_little_memory_beside_the_features():
+    numbers = np.random.default_rng(1)
+    present = [np.unique(numbers.integers(0, 4000, i % 1000)).astype(np.uint16) for i in range(4000)]
+    toxic = np.array([float(7 in features) for features in present])
+    tracemalloc.start()
+    try:
+        weights, _ = toxicity._logistic(present, toxic, np.ones(4000), passes=3)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert weights.argmax() == 7
+    assert most < 16e6
+
+
 def test_packing_is_gapless_and_tight(spark):
     path = tokenizer("byte_bpe_50k.json")
     docs = [(i, " ".join(words(random.Random(i).randint(0, 900), i)), None, None) for i in range(200)]
@@ -269,6 +284,16 @@ def test_packing_is_gapless_and_tight(spark):
     assert np.frombuffer(next(whole([text])), "<u4").tolist() == whole._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_packing_encodes_many_new_words_in_bounded_parts(monkeypatch):
+    token_ids = packing.TokenIds(tokenizer("byte_bpe_50k.json"))
+    text = " ".join(f"w{i:x}q" + "." * (i % 3 == 0) for i in range(40_000))
+    plain = token_ids._tokenizer.encode(text, add_special_tokens=False).ids
+    sizes, encode = [], token_ids._encode
+    monkeypatch.setattr(token_ids, "_encode", lambda texts: sizes.append(sum(map(len, texts))) or encode(texts))
+    assert np.frombuffer(next(token_ids([text])), "<u4").tolist() == plain
+    assert max(sizes) < len(text) / 4
+
+
 def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
     path = tokenizer("piece_bpe_32k.model")
